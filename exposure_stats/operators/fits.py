@@ -93,7 +93,7 @@ def fit_gamma(corrected: DataFrame) -> DataFrame:
     s = F.log(F.col("m")) - F.col("g")
     start = (F.lit(3.0) - s + F.sqrt((s - F.lit(3.0)) ** 2 + F.lit(24.0) * s)) / (F.lit(12.0) * s)
     solvable = (F.col("n") >= 2) & (F.col("hi") > F.col("lo")) & (s > 0)
-    target = F.col("s")
+    target = s
 
     def newton_step(k, _):
         f = F.log(k) - M.digamma(k) - target
