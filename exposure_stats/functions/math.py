@@ -120,14 +120,14 @@ def normal_quantile(p: Column) -> Column:
     )
 
 
-# Asymptotic series of digamma and trigamma for arguments of at least 6 (Bernoulli-number
-# coefficients); smaller arguments are first shifted up by the recurrences
-# digamma(x) = digamma(x + 1) - 1/x and trigamma(x) = trigamma(x + 1) + 1/x^2.
-_SHIFT = 6
+# Asymptotic series of digamma and trigamma (Bernoulli-number coefficients), evaluated at
+# x + 10 after shifting with the recurrences digamma(x) = digamma(x + 1) - 1/x and
+# trigamma(x) = trigamma(x + 1) + 1/x^2; the truncation error is then below 1e-14.
+_SHIFT = 10
 
 
 def digamma(x: Column) -> Column:
-    """Digamma function of a positive column (about 1e-12 absolute accuracy)."""
+    """Digamma function of a positive column."""
     shift = F.lit(0.0)
     for i in range(_SHIFT):
         shift = shift + F.lit(1.0) / (x + F.lit(float(i)))
@@ -135,13 +135,17 @@ def digamma(x: Column) -> Column:
     inv2 = F.lit(1.0) / (y * y)
     series = inv2 * (
         F.lit(1 / 12)
-        - inv2 * (F.lit(1 / 120) - inv2 * (F.lit(1 / 252) - inv2 * (F.lit(1 / 240) - inv2 / 132)))
+        - inv2
+        * (
+            F.lit(1 / 120)
+            - inv2 * (F.lit(1 / 252) - inv2 * (F.lit(1 / 240) - inv2 * (F.lit(1 / 132) - inv2 * (691 / 32760))))
+        )
     )
     return F.log(y) - F.lit(0.5) / y - series - shift
 
 
 def trigamma(x: Column) -> Column:
-    """Trigamma function of a positive column (about 1e-12 absolute accuracy)."""
+    """Trigamma function of a positive column."""
     shift = F.lit(0.0)
     for i in range(_SHIFT):
         term = x + F.lit(float(i))
@@ -152,6 +156,8 @@ def trigamma(x: Column) -> Column:
     series = (
         inv
         + inv2 / 2
-        + inv * inv2 * (F.lit(1 / 6) - inv2 * (F.lit(1 / 30) - inv2 * (F.lit(1 / 42) - inv2 / 30)))
+        + inv
+        * inv2
+        * (F.lit(1 / 6) - inv2 * (F.lit(1 / 30) - inv2 * (F.lit(1 / 42) - inv2 * (F.lit(1 / 30) - inv2 * (5 / 66)))))
     )
     return series + shift

@@ -45,26 +45,28 @@ def fit_pareto(corrected: DataFrame) -> DataFrame:
 
 
 def digamma(x: float) -> float:
-    """Digamma function of a positive number: recurrence up to 6, then the asymptotic series."""
+    """Digamma function of a positive number: recurrence up to 10, then the asymptotic series."""
     result = 0.0
-    while x < 6.0:
+    while x < 10.0:
         result -= 1.0 / x
         x += 1.0
     inv2 = 1.0 / (x * x)
-    series = inv2 * (1 / 12 - inv2 * (1 / 120 - inv2 * (1 / 252 - inv2 * (1 / 240 - inv2 / 132))))
+    series = inv2 * (
+        1 / 12 - inv2 * (1 / 120 - inv2 * (1 / 252 - inv2 * (1 / 240 - inv2 * (1 / 132 - inv2 * 691 / 32760))))
+    )
     return result + math.log(x) - 0.5 / x - series
 
 
 def trigamma(x: float) -> float:
-    """Trigamma function of a positive number: recurrence up to 6, then the asymptotic series."""
+    """Trigamma function of a positive number: recurrence up to 10, then the asymptotic series."""
     result = 0.0
-    while x < 6.0:
+    while x < 10.0:
         result += 1.0 / (x * x)
         x += 1.0
     inv = 1.0 / x
     inv2 = inv * inv
     return result + inv + inv2 / 2 + inv * inv2 * (
-        1 / 6 - inv2 * (1 / 30 - inv2 * (1 / 42 - inv2 / 30))
+        1 / 6 - inv2 * (1 / 30 - inv2 * (1 / 42 - inv2 * (1 / 30 - inv2 * 5 / 66)))
     )
 
 

@@ -32,14 +32,15 @@ def read_register_stream(
 ) -> DataFrame:
     """The register as an unbounded stream of parquet files under ``path``.
 
-    ``path`` is a folder of parquet files, or a single parquet file (then its folder is
-    watched for that file name only).
+    ``path`` is a folder of parquet files (subfolders included), or a single parquet file (then
+    its folder is watched for that file name only).
     """
     reader = spark.readStream.schema(S.READINGS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_folder(spark, path):
-        return reader.parquet(path)
+        # New files may arrive in subfolders (one per delivery); all are read, in file order.
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
