@@ -288,6 +288,12 @@ def national_mean_ground_floor_only(spark: SparkSession, folder: str) -> DataFra
     return ES.national_mean_ground_floor_only(t.readings, t.populations, _floors(t))
 
 
+def reference_level_exceedance(spark: SparkSession, folder: str) -> DataFrame:
+    """Population-weighted share of buildings above the 300 Bq/m3 reference level."""
+    t = load_tables(spark, folder)
+    return ES.reference_level_exceedance(t.readings, t.populations, _floors(t))
+
+
 def building_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean corrected reading per (building, town)."""
     t = load_tables(spark, folder)

@@ -149,17 +149,20 @@ def fitted_density(
 def ranked(values: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
     """Rows of ``values`` with ``rank`` 1..n in ascending ``column`` order, without one-task sort.
 
-    The data is range-partitioned and sorted within partitions, checkpointed to the shared
-    folder so that partition boundaries stay fixed, and ranked as the partition's offset (a
-    running sum over the per-partition counts, one row per partition) plus the position in
+    The data is range-partitioned on ``column`` plus a row tie-breaker, so rows sharing one
+    hot value spread over several partitions, sorted within partitions, checkpointed to the
+    shared folder so that partition contents stay fixed, and ranked as the partition's offset
+    (a running sum over the per-partition counts, one row per partition) plus the position in
     the partition.
     """
     spark = values.sparkSession
     checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        values.repartitionByRange(n_parts, F.col(column))
-        .sortWithinPartitions(column)
+        values.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n_parts, F.col(column), F.col("_tie"))
+        .sortWithinPartitions(column, "_tie")
+        .drop("_tie")
         .checkpoint()
     )
     tagged = ordered.select(

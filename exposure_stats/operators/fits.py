@@ -211,7 +211,7 @@ def log10_values(corrected: DataFrame) -> DataFrame:
 
 
 def approx_quantiles(
-    corrected: DataFrame, percentiles=PERCENTILES, accuracy: int = 100_000
+    corrected: DataFrame, percentiles=PERCENTILES, accuracy: int = 10_000
 ) -> DataFrame:
     """Approximate percentiles of ``corrected``: one row per percentile.
 

@@ -49,10 +49,16 @@ def mean_inhabited_floor(storey_census: DataFrame) -> DataFrame:
     )
 
 
+# Column metadata marking a floor table that holds at most one row per canton.
+_UNIQUE_BY_CANTON = "one_row_per_canton"
+
+
 def census_floors(storey_census: DataFrame, year: int = S.DEFAULT_CENSUS_YEAR) -> DataFrame:
-    """Mean floors (``canton``, ``mean_floor``) of one census year."""
+    """Mean floors (``canton``, ``mean_floor``) of one census year, one row per canton."""
     census = storey_census.where(F.col("census_year") == F.lit(year))
-    return mean_inhabited_floor(census).select("canton", "mean_floor")
+    return mean_inhabited_floor(census).select(
+        "canton", F.col("mean_floor").alias("mean_floor", metadata={_UNIQUE_BY_CANTON: True})
+    )
 
 
 def unique_floors(floors: DataFrame) -> DataFrame:
@@ -72,9 +78,13 @@ def unique_floors(floors: DataFrame) -> DataFrame:
 def attach_mean_floor(readings: DataFrame, floors: DataFrame) -> DataFrame:
     """Left-join each reading to its canton's ``mean_floor`` (null when the canton is absent).
 
-    The floor table is bounded by the 26 canton codes and is broadcast.
+    Census floors come out of a grouping by canton and hold one row per code of the closed
+    list of 26, so they are broadcast as they are; any other floor table is first checked
+    for cantons listed twice.
     """
-    return readings.join(F.broadcast(unique_floors(floors)), "canton", "left")
+    if not floors.schema["mean_floor"].metadata.get(_UNIQUE_BY_CANTON):
+        floors = unique_floors(floors)
+    return readings.join(F.broadcast(floors), "canton", "left")
 
 
 def corrected_value(

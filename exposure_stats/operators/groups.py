@@ -26,7 +26,7 @@ from exposure_stats.functions.math import log_base
 from exposure_stats.operators.floors import attach_mean_floor, corrected_value
 
 BUILDING_KEYS = ("building_id", "town_id")
-STATISTICS = ("mean", "max", "geomean")
+STATISTICS = ("mean", "max", "geomean", "above")
 
 
 def _kind_aggregates(ok: Column, value: Column, missing: Column, suffix: str) -> list[Column]:
@@ -67,7 +67,7 @@ def value_groups(
         F.bool_or(R.is_after_remediation()).alias("has_after"),
         *_kind_aggregates(ok & ordinary, value, missing, "ord"),
         *_kind_aggregates(ok & ~ordinary, value, missing, "oth"),
-        F.min(F.when(ok & missing, F.col("canton"))).alias("bad_canton"),
+        F.min(F.when(ok & missing, canton_code(F.col("canton")))).alias("bad_canton"),
     )
 
 
@@ -78,13 +78,16 @@ def with_remediation(groups: DataFrame) -> DataFrame:
     )
 
 
-def building_values(groups: DataFrame, statistic: str = "mean") -> DataFrame:
+def building_values(
+    groups: DataFrame, statistic: str = "mean", level: float | None = None
+) -> DataFrame:
     """One row per group with ``n`` eligible-by-row readings and the building value.
 
     Ordinary readings of remediated buildings are removed here. ``statistic`` is the value
-    representing a building: ``mean`` or ``max`` of corrected readings, or ``geomean``
-    (``10^mean(log10)``, needs groups built with ``log_values=True``). ``building_value`` is
-    null when ``n`` is 0; ``bad`` marks groups with an eligible reading lacking a mean floor.
+    representing a building: ``mean`` or ``max`` of corrected readings, ``geomean``
+    (``10^mean(log10)``, needs groups built with ``log_values=True``), or ``above``: 1.0 when
+    the mean exceeds ``level``, else 0.0. ``building_value`` is null when ``n`` is 0; ``bad``
+    marks groups with an eligible reading lacking a mean floor.
     """
     if statistic not in STATISTICS:
         raise ValueError(f"statistic must be one of {STATISTICS}")
@@ -96,7 +99,12 @@ def building_values(groups: DataFrame, statistic: str = "mean") -> DataFrame:
     top = F.greatest(F.col("m_oth"), F.when(keep, F.col("m_ord")))
     bad = F.col("bad_oth") + F.when(keep, F.col("bad_ord")).otherwise(F.lit(0))
     mean = F.try_divide(total, n.cast("double"))
-    value = {"mean": mean, "max": top, "geomean": F.pow(F.lit(10.0), mean)}[statistic]
+    if statistic == "above" and level is None:
+        raise ValueError("statistic 'above' needs a level")
+    above = (mean > F.lit(level)).cast("double") if level is not None else None
+    value = {"mean": mean, "max": top, "geomean": F.pow(F.lit(10.0), mean), "above": above}[
+        statistic
+    ]
     passthrough = [c for c in groups.columns if c not in _STATE_COLUMNS]
     return with_remediation(groups).select(
         *passthrough,
@@ -111,12 +119,30 @@ _STATE_COLUMNS = {
 }
 
 
+# Aggregation buffers of fixed width keep Spark on hash aggregation (a string minimum would
+# force a sort of every raw row), so the canton named in the missing-floor error travels as a
+# number: its first 7 UTF-8 bytes read as one integer. Codes are 2 letters, so this is exact
+# for them; a longer unknown value is named by its first 7 bytes.
+_CODE_BYTES = 7
+
+
+def canton_code(canton: Column) -> Column:
+    """Fixed-width integer standing for a canton value (see :func:`canton_name`)."""
+    hex_digits = F.substring(F.hex(F.encode(canton, "UTF-8")), 1, 2 * _CODE_BYTES)
+    return F.when(F.length(hex_digits) > 0, F.conv(hex_digits, 16, 10).cast("long"))
+
+
+def canton_name(code: Column) -> Column:
+    """The canton text back from :func:`canton_code`."""
+    return F.decode(F.unhex(F.conv(code.cast("string"), 10, 16)), "UTF-8")
+
+
 def missing_floor_guard(value: Column, any_bad: Column, canton: Column) -> Column:
     """``value``, or a job failure naming the canton when an eligible reading had no mean floor."""
     return F.when(
         F.coalesce(any_bad, F.lit(False)),
         F.raise_error(F.concat(F.lit("no mean floor for canton "),
-                               F.coalesce(canton, F.lit("<null>")))),
+                               F.coalesce(canton_name(canton), F.lit("<null>")))),
     ).otherwise(value)
 
 

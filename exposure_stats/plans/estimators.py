@@ -29,6 +29,7 @@ def national_mean(
     *,
     cutoff: _dt.date | None = None,
     statistic: str = "mean",
+    level: float | None = None,
     row_filter: Column | None = None,
     by: tuple[str, ...] = (),
 ) -> DataFrame:
@@ -46,13 +47,34 @@ def national_mean(
         row_filter=row_filter,
         log_values=statistic == "geomean",
     )
-    towns = G.town_values(G.building_values(groups, statistic), populations, by=by)
+    towns = G.town_values(G.building_values(groups, statistic, level), populations, by=by)
     result = G.weighted_mean(towns, by=by)
     if by:
         result = result.where(F.col("_matched") > 0)
     return result.drop("_matched")
 
 
+# Reference level for radon in homes, in Bq/m3.
+REFERENCE_LEVEL = 300.0
+
+
+def reference_level_exceedance(
+    readings: DataFrame, populations: DataFrame, floors: DataFrame, level: float = REFERENCE_LEVEL
+) -> DataFrame:
+    """Population-weighted share of buildings whose mean corrected reading exceeds ``level``.
+
+    Each town contributes the share of its measured buildings above the level, weighted by
+    its population exactly as the town means of :func:`national_mean`. One row:
+    ``reference_level``, ``share_above``, ``covered_population``.
+    """
+    result = national_mean(readings, populations, floors, statistic="above", level=level)
+    return result.select(
+        F.lit(float(level)).alias("reference_level"),
+        F.col("national_mean").alias("share_above"),
+        "covered_population",
+    )
+
+
 def national_mean_historical(
     readings: DataFrame, populations: DataFrame, floor_2004: DataFrame
 ) -> DataFrame:

@@ -125,3 +125,12 @@ def test_approx_distinct_buildings_within_five_percent(spark, small):
     for town, (buildings, rows) in exact.items():
         assert approx[town][1] == rows
         assert abs(approx[town][0] - buildings) <= 0.05 * buildings
+
+
+def test_rank_partitions_split_a_hot_value(spark):
+    from exposure_stats.operators.distribution import ranked
+
+    values = spark.createDataFrame([(2.0,)] * 900 + [(float(i),) for i in range(100)], "x double")
+    df = ranked(values, "x", partitions=4)
+    sizes = [r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 600
