@@ -34,39 +34,34 @@ def lognormal_fit(logs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def one_sigma_coverage(logs: DataFrame, fit: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Number of ``x`` with ``mu - sigma <= x <= mu + sigma`` per ``by`` group."""
-    bounds = fit.select(*by, (F.col("mu") - F.col("sigma")).alias("_lo"),
-                        (F.col("mu") + F.col("sigma")).alias("_hi"))
-    if by:
-        joined = logs.join(F.broadcast(bounds), list(by))
-    else:
-        joined = logs.crossJoin(F.broadcast(bounds))
-    return joined.groupBy(*by).agg(
-        F.count_if(F.col("x").between(F.col("_lo"), F.col("_hi"))).alias("within_one_sigma")
-    )
-
-
 def lognormal_summary(logs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Fit, geometric mean and deviation, and one-sigma coverage per ``by`` group.
 
-    Without ``by`` there is always one row: empty input gives n 0, within_one_sigma 0 and
-    null statistics. With ``by`` the per-group fit is bounded by the number of groups and is
-    broadcast back to the readings.
+    Two passes over ``x``: the fit (one row per group, broadcast back), then one aggregate
+    that counts the values within one sigma and carries the fit through, so the fit is
+    computed once. Without ``by`` there is always one row: empty input gives n 0,
+    within_one_sigma 0 and null statistics.
     """
     fit = lognormal_fit(logs, by)
-    coverage = one_sigma_coverage(logs, fit, by)
-    joined = fit.join(coverage, list(by), "left") if by else fit.crossJoin(coverage)
+    joined = logs.join(F.broadcast(fit), list(by)) if by else logs.crossJoin(F.broadcast(fit))
+    x, mu, sigma = F.col("x"), F.col("mu"), F.col("sigma")
+    summary = joined.groupBy(*by).agg(
+        F.first("n").alias("n"),
+        F.first("mu").alias("mu"),
+        F.first("sigma").alias("sigma"),
+        F.count_if(x.between(mu - sigma, mu + sigma)).alias("within_one_sigma"),
+    )
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     within = F.coalesce(F.col("within_one_sigma"), F.lit(0)).cast("long")
-    return joined.select(
+    return summary.select(
         *by,
-        F.col("n").cast("long"),
+        n.alias("n"),
         "mu",
         "sigma",
         F.pow(F.lit(10.0), F.col("mu")).alias("geometric_mean"),
         F.pow(F.lit(10.0), F.col("sigma")).alias("geometric_stddev"),
         within.alias("within_one_sigma"),
-        F.try_divide(within.cast("double"), F.col("n").cast("double")).alias("coverage"),
+        F.try_divide(within.cast("double"), n.cast("double")).alias("coverage"),
     )
 
 
@@ -188,8 +183,8 @@ def qq_normal_logs(logs: DataFrame) -> DataFrame:
 
     ``normal_log = mu + sigma * quantile((rank - 0.5) / n)`` with the standard normal quantile.
     """
-    fit = lognormal_fit(logs)
     ranks = ranked(logs.select("x"), "x")
+    fit = lognormal_fit(ranks)
     p = (F.col("rank").cast("double") - F.lit(0.5)) / F.col("n").cast("double")
     return ranks.crossJoin(F.broadcast(fit)).select(
         "rank",

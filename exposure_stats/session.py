@@ -20,7 +20,16 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Target size of a shuffle partition after coalescing or skew splitting.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Scan splits of the register: large enough to amortise task start, small enough to spill
+    # rarely in the map-side aggregation.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Stream state is one entry per (building, town): keep it in RocksDB, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
 }
 

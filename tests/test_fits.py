@@ -134,3 +134,20 @@ def test_rank_partitions_split_a_hot_value(spark):
     df = ranked(values, "x", partitions=4)
     sizes = [r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 600
+
+
+def test_lognormal_summary_of_nothing(spark):
+    from exposure_stats.operators.distribution import fitted_density, lognormal_fit, lognormal_summary
+
+    empty = spark.createDataFrame([], "x double")
+    row = lognormal_summary(empty).collect()
+    assert [tuple(r) for r in row] == [(0, None, None, None, None, 0, None)]
+    densities = fitted_density(lognormal_fit(empty)).collect()
+    assert len(densities) == 88 and all(r["density"] is None for r in densities)
+
+
+def test_fitted_density_null_when_sigma_is_zero(spark):
+    from exposure_stats.operators.distribution import fitted_density, lognormal_fit
+
+    same = spark.createDataFrame([(2.0,), (2.0,)], "x double")
+    assert all(r["density"] is None for r in fitted_density(lognormal_fit(same)).collect())
