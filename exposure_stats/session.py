@@ -45,9 +45,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Checkpoints and intermediate tables go there, so every executor can reach them and they
-    outlive a lost executor. Raises when the setting is missing.
+    outlive a lost executor. A checkpoint folder set on the ``SparkContext`` is used when the
+    setting is missing; with neither, this raises.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
