@@ -75,16 +75,19 @@ def unique_floors(floors: DataFrame) -> DataFrame:
     )
 
 
-def attach_mean_floor(readings: DataFrame, floors: DataFrame) -> DataFrame:
+def attach_mean_floor(
+    readings: DataFrame, floors: DataFrame, keys: tuple[str, ...] = ("canton",)
+) -> DataFrame:
     """Left-join each reading to its canton's ``mean_floor`` (null when the canton is absent).
 
     Census floors come out of a grouping by canton and hold one row per code of the closed
     list of 26, so they are broadcast as they are; any other floor table is first checked
-    for cantons listed twice.
+    for cantons listed twice. ``keys`` adds lookup columns before ``canton`` (a table of
+    several floor vintages keyed by variant); such a table must already be unique.
     """
-    if not floors.schema["mean_floor"].metadata.get(_UNIQUE_BY_CANTON):
+    if keys == ("canton",) and not floors.schema["mean_floor"].metadata.get(_UNIQUE_BY_CANTON):
         floors = unique_floors(floors)
-    return readings.join(F.broadcast(floors), "canton", "left")
+    return readings.join(F.broadcast(floors), list(keys), "left")
 
 
 def corrected_value(

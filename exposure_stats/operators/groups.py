@@ -46,14 +46,16 @@ def value_groups(
     cutoff: _dt.date | None = None,
     row_filter: Column | None = None,
     log_values: bool = False,
+    floor_keys: tuple[str, ...] = ("canton",),
 ) -> DataFrame:
     """Partial sums of corrected readings per ``(*by, building_id, town_id)``.
 
     ``row_filter`` is an extra row-level condition (null drops the row). With ``log_values``
     the summed value is ``log10`` of the corrected reading (for geometric means).
-    Works on a batch or a streaming ``readings`` frame.
+    ``floor_keys`` are the columns the floor table is looked up by. Works on a batch or a
+    streaming ``readings`` frame.
     """
-    rows = attach_mean_floor(readings, floors)
+    rows = attach_mean_floor(readings, floors, floor_keys)
     ok = R.all_of(R.row_local_rules(cutoff).values())
     if row_filter is not None:
         ok = ok & F.coalesce(row_filter, F.lit(False))

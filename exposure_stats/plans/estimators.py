@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposure_stats import schema as S
+from exposure_stats.functions.rules import before_cutoff
 from exposure_stats.operators import groups as G
+from exposure_stats.operators.floors import unique_floors
 from exposure_stats.operators.merges import remap_towns, resolve_town_merges
 
 
@@ -119,18 +121,39 @@ def national_mean_comparison(
     floors_2009: DataFrame,
     floor_2004: DataFrame,
 ) -> DataFrame:
-    """Three variants side by side: 2020 floors, 2009 floors and the 2004 method."""
-    variants = [
-        ("floors_2020", national_mean(readings, populations, floors_2020)),
-        ("floors_2009", national_mean(readings, populations, floors_2009)),
-        ("method_2004", national_mean_historical(readings, populations, floor_2004)),
-    ]
-    frames = [df.select(F.lit(name).alias("variant"), "national_mean", "covered_population")
-              for name, df in variants]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    """Three variants side by side: 2020 floors, 2009 floors and the 2004 method.
+
+    One scan serves all three: each reading is expanded into its three variants inside the
+    scan's stage (as Spark does for grouping sets), each variant looks up its own floor
+    table and the 2004 method adds its end-date rule, and the partial aggregation runs per
+    (variant, building, town). Remediation is still decided per building over all readings.
+    """
+    variants = {
+        "floors_2020": (floors_2020, None),
+        "floors_2009": (floors_2009, None),
+        "method_2004": (floor_2004, S.CUTOFF_2004),
+    }
+    floor_table = None
+    for name, (floors, _) in variants.items():
+        keyed = unique_floors(floors).select(F.lit(name).alias("variant"), "canton", "mean_floor")
+        floor_table = keyed if floor_table is None else floor_table.unionByName(keyed)
+    variant = F.col("variant")
+    in_period = F.lit(True)
+    for name, (_, cutoff) in variants.items():
+        if cutoff is not None:
+            in_period = F.when(variant == F.lit(name), before_cutoff(cutoff)).otherwise(in_period)
+    rows = readings.withColumn("variant", F.explode(F.array(*[F.lit(n) for n in variants])))
+    groups = G.value_groups(
+        rows, floor_table, by=("variant",), row_filter=in_period, floor_keys=("variant", "canton")
+    )
+    towns = G.town_values(G.building_values(groups), populations, by=("variant",))
+    result = G.weighted_mean(towns, by=("variant",))
+    names = readings.sparkSession.createDataFrame([(n,) for n in variants], "variant string")
+    return names.join(F.broadcast(result), "variant", "left").select(
+        "variant",
+        "national_mean",
+        F.coalesce(F.col("covered_population"), F.lit(0)).cast("long").alias("covered_population"),
+    )
 
 
 def building_means(readings: DataFrame, populations: DataFrame, floors: DataFrame) -> DataFrame:
