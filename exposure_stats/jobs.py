@@ -1,4 +1,4 @@
-"""Ready-to-run jobs over a data folder holding the survey's parquet tables.
+"""Ready-to-run jobs over a data folder holding the radon register and its lookup tables.
 
 Each job takes a ``SparkSession`` and the folder, and returns a lazy ``DataFrame`` (a few jobs
 that must write files, iterate or check assumptions run Spark actions first). Tables are read

@@ -1 +1 @@
-"""Readers and writers of the survey's tables (parquet and the CSV exports)."""
+"""Readers and writers of the radon tables (parquet and the CSV exports)."""

@@ -1,4 +1,4 @@
-"""CSV exports of the survey: typed readers, the preparation of raw exports, and the mean-floor file.
+"""CSV exports of the radon tables: typed readers, the preparation of raw exports, and the mean-floor file.
 
 All readers bind a fixed schema by position (header names are ignored) and keep Spark's
 permissive mode: a cell that does not parse as its column's type becomes null, while a line

@@ -1,4 +1,4 @@
-"""Parquet tables of the survey, one file (or folder) per table inside a data folder.
+"""Parquet tables of the radon register and its lookups, one file (or folder) per table inside a data folder.
 
 ``readings`` is the fact table (it grows with the data); the others are dimensions. Readers
 select columns by name so that the scans prune to what a job uses.
@@ -56,8 +56,8 @@ def read_floor_2004(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class SurveyTables:
-    """The survey's tables, loaded lazily from one folder."""
+class RadonTables:
+    """The register and lookup tables, loaded lazily from one folder."""
 
     readings: DataFrame
     population_table: DataFrame
@@ -70,8 +70,8 @@ class SurveyTables:
         return populations_by_town(self.population_table)
 
 
-def load_tables(spark: SparkSession, folder: str) -> SurveyTables:
-    return SurveyTables(
+def load_tables(spark: SparkSession, folder: str) -> RadonTables:
+    return RadonTables(
         readings=read_readings(spark, folder),
         population_table=read_population_table(spark, folder),
         storey_census=read_storey_census_table(spark, folder),

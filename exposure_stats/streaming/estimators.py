@@ -27,6 +27,10 @@ from exposure_stats.operators import groups as G
 from exposure_stats.plans import audits as A
 
 
+# Files taken per micro-batch: bounds the work of one batch when a backlog of deliveries waits.
+STREAM_FILES_PER_TRIGGER = 64
+
+
 def read_register_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -89,7 +93,7 @@ def run_value_stream(
     state: str,
     *,
     cutoff: _dt.date | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = STREAM_FILES_PER_TRIGGER,
     available_now: bool = True,
 ):
     """Stream the register into per-(building, town) sums of corrected readings."""
@@ -103,7 +107,7 @@ def run_rule_stream(
     readings_path: str,
     state: str,
     *,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = STREAM_FILES_PER_TRIGGER,
     available_now: bool = True,
 ):
     """Stream the register into per-(building, town) rule failure counts."""

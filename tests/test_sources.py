@@ -99,6 +99,7 @@ def test_write_mean_floors_rounds_half_up_and_sorts(spark, scratch):
 
 
 def test_prepare_measurements(spark, scratch):
+    # A made-up wide export with an extra column and an all-empty line.
     names = list(S.EXPORT_COLUMNS)
     header = ";".join(names[:2] + ["NOTIZ"] + names[2:])
     line = ";".join(["BE", "10", "x"] + ["v"] * 11 + [" Y "])
@@ -111,6 +112,7 @@ def test_prepare_measurements(spark, scratch):
 
 
 def test_prepare_storey_census(spark, scratch):
+    # A made-up census sheet with a blank line and a missing count.
     _write(f"{scratch}/sheet/part.csv", [
         "Canton,Nombre d'étages,2009,2020,Note",
         "Genève,1 ét.,10,12,a",
@@ -122,6 +124,7 @@ def test_prepare_storey_census(spark, scratch):
 
 
 def test_prepare_populations_from_several_sheets(spark, scratch):
+    # Made-up population sheets: preamble, header, notes to discard, then towns.
     preamble = ["Titre,,", "Sous-titre,,", ",,", "Etat,,", "Source,,"]
     header = ["Code commune,Commune,Habitants"]
     notes = ["Total,,1000", '"Note, provisoire",,', "---,,"]

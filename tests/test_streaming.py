@@ -31,8 +31,8 @@ def test_stream_survives_restart(spark, small, scratch):
     inbox, state = f"{scratch}/inbox", f"{scratch}/state"
     for i in range(2):
         _feed(spark, parts[i], inbox, i)
-    ST.run_value_stream(spark, inbox, floors, state)
-    ST.run_rule_stream(spark, inbox, f"{scratch}/rules")
+    ST.run_value_stream(spark, inbox, floors, state, max_files_per_trigger=1)
+    ST.run_rule_stream(spark, inbox, f"{scratch}/rules", max_files_per_trigger=1)
     # Stopped; more files arrive; the restarted queries pick up only the new files.
     for i in range(2, 4):
         _feed(spark, parts[i], inbox, i)
