@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposure_stats.functions import math as M
-from exposure_stats.functions.math import log_base
 from exposure_stats.session import checkpoint_dir
 
 # Percentiles reported for distribution plots.
@@ -205,11 +204,6 @@ def fit_student_t(
     return spark.createDataFrame([(n, nu, mu, sigma, log_likelihood, iterations)], schema)
 
 
-def log10_values(corrected: DataFrame) -> DataFrame:
-    """``x = ln(corrected) / ln(10)`` per reading."""
-    return corrected.select(log_base(10.0, F.col("corrected")).alias("x"))
-
-
 def approx_quantiles(
     corrected: DataFrame, percentiles=PERCENTILES, accuracy: int = 10_000
 ) -> DataFrame:
