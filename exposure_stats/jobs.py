@@ -349,33 +349,33 @@ def unknown_towns_after_merges(spark: SparkSession, folder: str) -> DataFrame:
 
 def lognormal_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Log-normal fit, geometric mean and deviation, and one-sigma coverage."""
-    return D.lognormal_summary(D.log_values(_corrected(spark, folder)))
+    return D.lognormal_summary(D.log_concentrations(_corrected(spark, folder)))
 
 
 def lognormal_summary_historical(spark: SparkSession, folder: str) -> DataFrame:
     """Log-normal fit of readings ending before 2004, with the 2020 floors."""
-    return D.lognormal_summary(D.log_values(_corrected(spark, folder, cutoff=S.CUTOFF_2004)))
+    return D.lognormal_summary(D.log_concentrations(_corrected(spark, folder, cutoff=S.CUTOFF_2004)))
 
 
 def lognormal_fit_by_canton(spark: SparkSession, folder: str) -> DataFrame:
     """Log-normal fit and one-sigma coverage per canton."""
-    logs = D.log_values(_corrected(spark, folder), keep=("canton",))
+    logs = D.log_concentrations(_corrected(spark, folder), keep=("canton",))
     return D.lognormal_summary(logs, by=("canton",))
 
 
 def log_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of log10 corrected readings in the 88 bins of width 1/8 over [-1, 10)."""
-    return D.log_histogram(D.log_values(_corrected(spark, folder)))
+    return D.log_histogram(D.log_concentrations(_corrected(spark, folder)))
 
 
 def fitted_density(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted normal density of the logs at the 88 left bin edges."""
-    return D.fitted_density(D.lognormal_fit(D.log_values(_corrected(spark, folder))))
+    return D.fitted_density(D.lognormal_fit(D.log_concentrations(_corrected(spark, folder))))
 
 
 def qq_normal_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted log10 corrected readings against the fitted normal quantiles."""
-    return D.qq_normal_logs(D.log_values(_corrected(spark, folder)))
+    return D.qq_normal_logs(D.log_concentrations(_corrected(spark, folder)))
 
 
 def fit_pareto(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,7 +390,7 @@ def fit_gamma(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_student_t_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Maximum-likelihood Student t law of log10 corrected readings."""
-    return FT.fit_student_t(D.log_values(_corrected(spark, folder)))
+    return FT.fit_student_t(D.log_concentrations(_corrected(spark, folder)))
 
 
 def approx_concentration_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from exposure_stats.functions.math import log_base, normal_quantile
 from exposure_stats.session import checkpoint_dir
 
 
-def log_values(corrected: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def log_concentrations(corrected: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``x`` = base-10 log of ``corrected`` (a quotient of natural logs), plus ``keep`` columns."""
     return corrected.select(*keep, log_base(10.0, F.col("corrected")).alias("x"))
 
@@ -34,23 +34,31 @@ def lognormal_fit(logs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def lognormal_summary(logs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Fit, geometric mean and deviation, and one-sigma coverage per ``by`` group.
+def one_sigma_coverage(logs: DataFrame, fit: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per ``by`` group: the fit's ``n``, ``mu``, ``sigma`` and ``within_one_sigma``, the number
+    of ``x`` with ``mu - sigma <= x <= mu + sigma`` (both ends included).
 
-    Two passes over ``x``: the fit (one row per group, broadcast back), then one aggregate
-    that counts the values within one sigma and carries the fit through, so the fit is
-    computed once. Without ``by`` there is always one row: empty input gives n 0,
-    within_one_sigma 0 and null statistics.
+    ``fit`` holds one row per group and is broadcast to the values; the fit's columns are
+    carried through the same aggregate, so a summary built on this computes the fit once.
     """
-    fit = lognormal_fit(logs, by)
     joined = logs.join(F.broadcast(fit), list(by)) if by else logs.crossJoin(F.broadcast(fit))
     x, mu, sigma = F.col("x"), F.col("mu"), F.col("sigma")
-    summary = joined.groupBy(*by).agg(
+    return joined.groupBy(*by).agg(
         F.first("n").alias("n"),
         F.first("mu").alias("mu"),
         F.first("sigma").alias("sigma"),
         F.count_if(x.between(mu - sigma, mu + sigma)).alias("within_one_sigma"),
     )
+
+
+def lognormal_summary(logs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Fit, geometric mean and deviation, and one-sigma coverage per ``by`` group.
+
+    Two passes over ``x``: the fit (one row per group), then the coverage count. Without
+    ``by`` there is always one row: empty input gives n 0, within_one_sigma 0 and null
+    statistics.
+    """
+    summary = one_sigma_coverage(logs, lognormal_fit(logs, by), by)
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     within = F.coalesce(F.col("within_one_sigma"), F.lit(0)).cast("long")
     return summary.select(

@@ -173,7 +173,7 @@ def town_values(
     )
 
 
-def weighted_mean(towns: DataFrame, *, by: tuple[str, ...] = ()) -> DataFrame:
+def population_weighted_mean(towns: DataFrame, *, by: tuple[str, ...] = ()) -> DataFrame:
     """``sum(population * town_mean) / sum(population)`` over measured towns with a population.
 
     Null mean and 0 population when no town matches. Towns without readings are not in the
@@ -206,18 +206,22 @@ def rule_groups(
     *,
     by: tuple[str, ...] = (),
     audit_cutoff: _dt.date | None = None,
+    extra_rules: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Per ``(*by, building_id, town_id)``: raw rows, failures of each row rule, and the
     counts needed for the two lookup rules (ordinary rows; rows passing every row rule).
 
-    ``audit_cutoff`` adds a failure count of the end-date rule; eligibility (``ok_*``) is
-    always judged on the seven shared rules.
+    ``audit_cutoff`` adds a failure count of the end-date rule, which eligibility (``ok_*``)
+    does not use. ``extra_rules`` are further named row rules (a null result fails): their
+    failures are counted and eligibility requires them.
     """
     local = R.row_local_rules(None)
-    ok = R.all_of(local.values())
+    extras = {name: F.coalesce(rule, F.lit(False)) for name, rule in (extra_rules or {}).items()}
+    ok = R.all_of([*local.values(), *extras.values()])
     audited = dict(local)
     if audit_cutoff is not None:
         audited["before_cutoff"] = R.before_cutoff(audit_cutoff)
+    audited.update(extras)
     ordinary = R.is_ordinary()
     return readings.groupBy(*by, *BUILDING_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -50,7 +50,7 @@ def national_mean(
         log_values=statistic == "geomean",
     )
     towns = G.town_values(G.building_values(groups, statistic, level), populations, by=by)
-    result = G.weighted_mean(towns, by=by)
+    result = G.population_weighted_mean(towns, by=by)
     if by:
         result = result.where(F.col("_matched") > 0)
     return result.drop("_matched")
@@ -147,7 +147,7 @@ def national_mean_comparison(
         rows, floor_table, by=("variant",), row_filter=in_period, floor_keys=("variant", "canton")
     )
     towns = G.town_values(G.building_values(groups), populations, by=("variant",))
-    result = G.weighted_mean(towns, by=("variant",))
+    result = G.population_weighted_mean(towns, by=("variant",))
     names = readings.sparkSession.createDataFrame([(n,) for n in variants], "variant string")
     return names.join(F.broadcast(result), "variant", "left").select(
         "variant",

@@ -131,10 +131,10 @@ def national_mean_from_state(spark: SparkSession, state: str, populations: DataF
     """``national_mean`` and ``covered_population`` over the stream's current state."""
     groups = current_groups(spark, state)
     towns = G.town_values(G.building_values(groups, "mean"), populations)
-    return G.weighted_mean(towns).drop("_matched")
+    return G.population_weighted_mean(towns).drop("_matched")
 
 
 def rule_impact_from_state(spark: SparkSession, state: str, populations: DataFrame) -> DataFrame:
     """Per-rule failure counts and shares over the stream's current state."""
     totals = A.rule_totals_from_groups(current_groups(spark, state), populations)
-    return A.rule_impact_from_totals(totals, S.CUTOFF_2004)
+    return A.rule_impact_from_totals(totals)

@@ -138,3 +138,18 @@ def test_unknown_census_name_fails(spark, tmp_path):
 
     with pytest.raises(PySparkException, match="unknown canton name: Bern"):
         mean_inhabited_floor(spark.read.parquet(f"{folder}/census2.parquet")).collect()
+
+
+def test_extra_rule_is_audited_and_applied(spark, edge):
+    from exposure_stats.operators import eligibility as E
+    from exposure_stats.plans import audits as A
+    from exposure_stats.sources.tables import load_tables
+
+    t = load_tables(spark, edge)
+    # Keep only readings in the living room (every edge reading is, except made-up id 3).
+    room = {"room_known": F.col("measurement_id") != 3}
+    failed = {r["rule"]: r["failed"] for r in A.rule_impact(t.readings, t.populations, extra_rules=room).collect()}
+    assert failed["room_known"] == 1 and failed["validated"] == 2
+    assert list(failed)[-1] == "room_known"
+    kept = E.eligible_measurements(t.readings, t.populations, extra_rules=room)
+    assert sorted(r[0] for r in kept.select("measurement_id").collect()) == [1, 2, 5, 6, 15]

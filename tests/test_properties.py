@@ -51,7 +51,7 @@ def test_tenfold_readings_add_one_to_mu(spark, small):
 
     def fit(readings):
         corrected = FL.correct_for_floor(E.eligible_measurements(readings, t.populations), floors)
-        return D.lognormal_summary(D.log_values(corrected)).first()
+        return D.lognormal_summary(D.log_concentrations(corrected)).first()
 
     base, scaled = fit(t.readings), fit(_scaled(t, 10.0))
     assert scaled["mu"] == pytest.approx(base["mu"] + 1, rel=1e-12)
@@ -68,7 +68,7 @@ def test_building_value_laws(spark, small):
 
 def test_histogram_counts_every_reading(spark, small):
     bins = jobs.log_histogram(spark, small).agg(F.sum("readings")).first()[0]
-    logs = D.log_values(jobs.correct_for_floor(spark, small))
+    logs = D.log_concentrations(jobs.correct_for_floor(spark, small))
     outside = logs.where((F.col("x") < -1) | (F.col("x") >= 10)).count()
     assert bins + outside == jobs.lognormal_summary(spark, small).first()["n"]
 
