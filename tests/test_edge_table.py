@@ -153,3 +153,21 @@ def test_extra_rule_is_audited_and_applied(spark, edge):
     assert list(failed)[-1] == "room_known"
     kept = E.eligible_measurements(t.readings, t.populations, extra_rules=room)
     assert sorted(r[0] for r in kept.select("measurement_id").collect()) == [1, 2, 5, 6, 15]
+
+
+def test_checked_mean_equals_mean_when_checks_pass(spark, tmp_path):
+    rows = [r for r in EDGE_READINGS if r[0] != 15]
+    folder = write_edge_tables(spark, str(tmp_path), rows)
+    checked = jobs.national_mean_checked(spark, folder).first()
+    plain = jobs.national_mean(spark, folder).first()
+    assert tuple(checked) == tuple(plain)
+
+
+def test_table_contract_with_expected_rows(spark, edge):
+    rows = jobs.check_table_contract(spark, edge, {"radon_readings": 16, "town_populations": 4})
+    result = {(r["table_name"], r["check_name"]): (r["expected"], r["actual"], r["passed"]) for r in rows.collect()}
+    assert result[("radon_readings", "rows")] == (16, 16, True)
+    assert result[("town_populations", "rows")] == (4, 3, False)
+    assert result[("storey_census", "rows")] == (None, 4, True)
+    assert result[("radon_readings", "unique:measurement_id")] == (0, 0, True)
+    assert all(passed is not None for _, _, passed in result.values())
