@@ -237,12 +237,15 @@ def national_mean_checked(spark: SparkSession, folder: str) -> DataFrame:
     the estimator relies on, or a town without a population row.
     """
     t = load_tables(spark, folder)
-    for row in A.rule_impact(t.readings, t.populations, audit_cutoff=None).collect():
-        log.info("rule %s: %d rows fail (share %s)", row["rule"], row["failed"], row["share"])
-    kept = A.retention_summary(t.readings, t.populations).first()
+    # One pass gives both the per-rule failures and the retention counts.
+    totals = A.rule_totals(t.readings, t.populations, audit_cutoff=None).first()
+    for rule in S.RULE_ORDER:
+        share = totals[rule] / totals["total_rows"] if totals["total_rows"] else None
+        log.info("rule %s: %d rows fail (share %s)", rule, totals[rule], share)
     log.info(
         "rows: %d before eligibility, %d after, %d removed; %d unknown town codes",
-        kept["total_rows"], kept["eligible_rows"], kept["removed_rows"], kept["unknown_towns"],
+        totals["total_rows"], totals["eligible_rows"],
+        totals["total_rows"] - totals["eligible_rows"], totals["unknown_towns"],
     )
     eligible = E.eligible_measurements(t.readings, t.populations)
     checks = Q.assumption_checks(eligible, t.populations, list(S.ESTIMATOR_COLUMNS)).first()

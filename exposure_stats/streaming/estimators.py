@@ -42,19 +42,17 @@ def read_register_stream(
     reader = spark.readStream.schema(S.READINGS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_folder(spark, path):
-        # New files may arrive in subfolders (one per delivery); all are read, in file order.
-        return reader.option("recursiveFileLookup", "true").parquet(path)
-    folder, name = path.rstrip("/").rsplit("/", 1)
-    return reader.option("pathGlobFilter", name).parquet(folder)
-
-
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a folder, asked of the path's own file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+    if _is_single_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    # New files may arrive in subfolders (one per delivery); all are read, in file order.
+    return reader.option("recursiveFileLookup", "true").parquet(path)
+
+
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one parquet file rather than a folder of them."""
+    files = spark.read.schema(S.READINGS_SCHEMA).parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
 def _update_log_writer(state: str):
