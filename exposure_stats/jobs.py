@@ -273,6 +273,12 @@ def national_mean_comparison(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def floor_vintage_effect_by_canton(spark: SparkSession, folder: str) -> DataFrame:
+    """Per canton, the 2009 and 2020 mean floors and the canton mean under each."""
+    t = load_tables(spark, folder)
+    return ES.floor_vintage_effect_by_canton(t.readings, t.populations, _floors(t, 2009), _floors(t, 2020))
+
+
 def national_mean_building_max(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted mean with each building represented by its highest corrected reading."""
     t = load_tables(spark, folder)

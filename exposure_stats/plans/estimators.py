@@ -114,25 +114,21 @@ def national_mean_with_merged_towns(
     return national_mean(remapped, populations, floors)
 
 
-def national_mean_comparison(
+def variant_means(
     readings: DataFrame,
     populations: DataFrame,
-    floors_2020: DataFrame,
-    floors_2009: DataFrame,
-    floor_2004: DataFrame,
+    variants: dict[str, tuple[DataFrame, _dt.date | None]],
+    *,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Three variants side by side: 2020 floors, 2009 floors and the 2004 method.
+    """The weighted mean under several (floor table, cutoff) variants from one scan.
 
-    One scan serves all three: each reading is expanded into its three variants inside the
-    scan's stage (as Spark does for grouping sets), each variant looks up its own floor
-    table and the 2004 method adds its end-date rule, and the partial aggregation runs per
-    (variant, building, town). Remediation is still decided per building over all readings.
+    Each reading is expanded into its variants inside the scan's stage (as Spark does for
+    grouping sets); each variant looks up its own floor table and applies its own end-date
+    rule, and the partial aggregation runs per (variant, building, town). Remediation is
+    still decided per building over all readings. Returns ``variant``, ``by`` columns,
+    ``national_mean``, ``covered_population`` and ``_matched`` (matched towns).
     """
-    variants = {
-        "floors_2020": (floors_2020, None),
-        "floors_2009": (floors_2009, None),
-        "method_2004": (floor_2004, S.CUTOFF_2004),
-    }
     floor_table = None
     for name, (floors, _) in variants.items():
         keyed = unique_floors(floors).select(F.lit(name).alias("variant"), "canton", "mean_floor")
@@ -143,11 +139,29 @@ def national_mean_comparison(
         if cutoff is not None:
             in_period = F.when(variant == F.lit(name), before_cutoff(cutoff)).otherwise(in_period)
     rows = readings.withColumn("variant", F.explode(F.array(*[F.lit(n) for n in variants])))
+    keys = ("variant", *by)
     groups = G.value_groups(
-        rows, floor_table, by=("variant",), row_filter=in_period, floor_keys=("variant", "canton")
+        rows, floor_table, by=keys, row_filter=in_period, floor_keys=("variant", "canton")
     )
-    towns = G.town_values(G.building_values(groups), populations, by=("variant",))
-    result = G.population_weighted_mean(towns, by=("variant",))
+    towns = G.town_values(G.building_values(groups), populations, by=keys)
+    return G.population_weighted_mean(towns, by=keys)
+
+
+def national_mean_comparison(
+    readings: DataFrame,
+    populations: DataFrame,
+    floors_2020: DataFrame,
+    floors_2009: DataFrame,
+    floor_2004: DataFrame,
+) -> DataFrame:
+    """Three variants side by side: 2020 floors, 2009 floors and the 2004 method, from one
+    scan (see :func:`variant_means`)."""
+    variants = {
+        "floors_2020": (floors_2020, None),
+        "floors_2009": (floors_2009, None),
+        "method_2004": (floor_2004, S.CUTOFF_2004),
+    }
+    result = variant_means(readings, populations, variants)
     names = readings.sparkSession.createDataFrame([(n,) for n in variants], "variant string")
     return names.join(F.broadcast(result), "variant", "left").select(
         "variant",
@@ -156,6 +170,37 @@ def national_mean_comparison(
     )
 
 
+def floor_vintage_effect_by_canton(
+    readings: DataFrame, populations: DataFrame, floors_2009: DataFrame, floors_2020: DataFrame
+) -> DataFrame:
+    """Per canton: the 2009 and 2020 mean inhabited floors and the canton's population-weighted
+    mean under each, with the change of the mean.
+
+    One row per canton with a matched town; the floors come from the census tables, the means
+    from one scan of the register (see :func:`variant_means`).
+    """
+    variants = {"2009": (floors_2009, None), "2020": (floors_2020, None)}
+    means = variant_means(readings, populations, variants, by=("canton",)).where(
+        F.col("_matched") > 0
+    )
+    wide = means.groupBy("canton").pivot("variant", list(variants)).agg(
+        F.first("national_mean")
+    )
+    floors = (
+        unique_floors(floors_2009).select("canton", F.col("mean_floor").alias("floor_2009"))
+        .join(unique_floors(floors_2020).select("canton", F.col("mean_floor").alias("floor_2020")),
+              "canton", "full")
+    )
+    return wide.join(F.broadcast(floors), "canton", "left").select(
+        "canton",
+        "floor_2009",
+        "floor_2020",
+        F.col("2009").alias("canton_mean_2009"),
+        F.col("2020").alias("canton_mean_2020"),
+        (F.col("2020") - F.col("2009")).alias("mean_change"),
+    )
+
+
 def building_means(readings: DataFrame, populations: DataFrame, floors: DataFrame) -> DataFrame:
     """Mean corrected reading per (building_id, town_id) over eligible readings.
 
