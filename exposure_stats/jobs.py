@@ -332,6 +332,11 @@ def remediation_effect(spark: SparkSession, folder: str) -> DataFrame:
     return E.remediation_effect(load_tables(spark, folder).readings)
 
 
+def remediation_by_canton(spark: SparkSession, folder: str) -> DataFrame:
+    """Per canton, remediated buildings and readings before and after remediation."""
+    return E.remediation_by_canton(load_tables(spark, folder).readings)
+
+
 # Town merges ----------------------------------------------------------------------------
 
 

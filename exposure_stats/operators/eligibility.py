@@ -95,18 +95,19 @@ def eligible_measurements(
     return flagged.where(R.all_of(rules)).select(*S.READING_COLUMNS)
 
 
-def remediation_effect(readings: DataFrame) -> DataFrame:
+def remediation_effect(readings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per remediated building: count and mean reading before and after remediation.
 
     Only validated readings above 0 (not NaN) count; dates and floors play no part. One row
-    per building with at least one such ordinary and one such after-remediation reading.
+    per building (and ``by`` group) with at least one such ordinary and one such
+    after-remediation reading.
     """
     usable = readings.where(R.validated() & F.coalesce(
         (F.col("concentration") > 0) & ~F.isnan("concentration"), F.lit(False)
     ))
     c = F.col("concentration")
     ordinary, after = R.is_ordinary(), R.is_after_remediation()
-    per_building = usable.groupBy("building_id").agg(
+    per_building = usable.groupBy(*by, "building_id").agg(
         F.count_if(ordinary).alias("ordinary_readings"),
         F.count_if(after).alias("after_readings"),
         F.avg(F.when(ordinary, c)).alias("ordinary_mean"),
@@ -115,6 +116,7 @@ def remediation_effect(readings: DataFrame) -> DataFrame:
     return per_building.where(
         (F.col("ordinary_readings") > 0) & (F.col("after_readings") > 0)
     ).select(
+        *by,
         "building_id",
         F.col("ordinary_readings").cast("long"),
         F.col("after_readings").cast("long"),
@@ -122,3 +124,36 @@ def remediation_effect(readings: DataFrame) -> DataFrame:
         "after_mean",
         (F.col("after_mean") / F.col("ordinary_mean")).alias("ratio"),
     )
+
+
+def remediation_by_canton(readings: DataFrame) -> DataFrame:
+    """Per canton: remediated buildings and the effect of remediation on their readings.
+
+    Buildings are taken within each canton of their readings (see :func:`remediation_effect`).
+    ``ordinary_mean`` and ``after_mean`` pool the canton's readings of those buildings;
+    ``ratio`` is their quotient and ``mean_building_ratio`` the plain mean of the buildings'
+    own ratios.
+    """
+    buildings = remediation_effect(readings, by=("canton",))
+    c_ord = F.col("ordinary_mean") * F.col("ordinary_readings")
+    c_aft = F.col("after_mean") * F.col("after_readings")
+    per_canton = buildings.groupBy("canton").agg(
+        F.count(F.lit(1)).alias("remediated_buildings"),
+        F.sum("ordinary_readings").alias("ordinary_readings"),
+        F.sum("after_readings").alias("after_readings"),
+        F.sum(c_ord).alias("_ordinary_total"),
+        F.sum(c_aft).alias("_after_total"),
+        F.avg("ratio").alias("mean_building_ratio"),
+    )
+    ordinary_mean = F.col("_ordinary_total") / F.col("ordinary_readings")
+    after_mean = F.col("_after_total") / F.col("after_readings")
+    return per_canton.select(
+        "canton",
+        F.col("remediated_buildings").cast("long"),
+        F.col("ordinary_readings").cast("long"),
+        F.col("after_readings").cast("long"),
+        ordinary_mean.alias("ordinary_mean"),
+        after_mean.alias("after_mean"),
+        (after_mean / ordinary_mean).alias("ratio"),
+        "mean_building_ratio",
+    )

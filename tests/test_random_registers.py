@@ -25,7 +25,7 @@ JOBS = [
     "building_means", "town_means", "town_summary", "covered_population", "lognormal_summary",
     "lognormal_fit_by_canton", "log_histogram", "duplicate_measurement_ids", "column_range",
     "remediation_effect", "superseded_measurements", "rule_impact_by_canton",
-    "reference_level_exceedance", "floor_vintage_effect_by_canton",
+    "reference_level_exceedance", "floor_vintage_effect_by_canton", "remediation_by_canton",
 ]
 
 CANTONS = {"BE": "Bern / Berne", "TI": "Ticino", "ZH": "Zürich"}
