@@ -303,6 +303,12 @@ def reference_level_exceedance(spark: SparkSession, folder: str) -> DataFrame:
     return ES.reference_level_exceedance(t.readings, t.populations, _floors(t))
 
 
+def town_exceedance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per town, buildings above the 300 Bq/m3 reference level and their share."""
+    t = load_tables(spark, folder)
+    return ES.town_exceedance(t.readings, t.populations, _floors(t))
+
+
 def building_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean corrected reading per (building, town)."""
     t = load_tables(spark, folder)

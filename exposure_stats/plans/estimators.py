@@ -77,6 +77,29 @@ def reference_level_exceedance(
     )
 
 
+def town_exceedance(
+    readings: DataFrame, populations: DataFrame, floors: DataFrame, level: float = REFERENCE_LEVEL
+) -> DataFrame:
+    """Per measured town with a population row: its buildings, how many have a mean corrected
+    reading above ``level`` and their share, with the town's population.
+
+    One row per town that keeps at least one eligible reading; buildings are its
+    (building, town) groups as in :func:`town_means`.
+    """
+    groups = G.value_groups(readings, floors)
+    towns = G.town_values(G.building_values(groups, "above", level), populations)
+    kept = towns.where(F.col("known") & (F.col("readings") > 0))
+    share = G.missing_floor_guard(F.col("town_mean"), F.col("any_bad"), F.col("bad_canton"))
+    return kept.select(
+        "town_id",
+        F.col("population").cast("long"),
+        F.col("buildings").cast("long"),
+        # The share is a mean of 0/1 building values, so share * buildings is a whole count.
+        F.round(share * F.col("buildings")).cast("long").alias("buildings_above"),
+        share.alias("share_above"),
+    )
+
+
 def national_mean_historical(
     readings: DataFrame, populations: DataFrame, floor_2004: DataFrame
 ) -> DataFrame:
