@@ -383,6 +383,20 @@ def lognormal_fit_by_canton(spark: SparkSession, folder: str) -> DataFrame:
     return D.lognormal_summary(logs, by=("canton",))
 
 
+def lognormal_summary_by_floor(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-normal fit of corrected readings per floor group: ``0``, ``1``, ``2+`` and
+    ``unknown`` (null floor). With a sound floor model the groups share one log mean."""
+    corrected = _corrected(spark, folder)
+    floor = F.col("floor_no")
+    group = (
+        F.when(floor.isNull(), F.lit("unknown"))
+        .when(floor >= 2, F.lit("2+"))
+        .otherwise(floor.cast("string"))
+    )
+    logs = D.log_concentrations(corrected.withColumn("floor_group", group), keep=("floor_group",))
+    return D.lognormal_summary(logs, by=("floor_group",))
+
+
 def log_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of log10 corrected readings in the 88 bins of width 1/8 over [-1, 10)."""
     return D.log_histogram(D.log_concentrations(_corrected(spark, folder)))

@@ -26,7 +26,7 @@ JOBS = [
     "lognormal_fit_by_canton", "log_histogram", "duplicate_measurement_ids", "column_range",
     "remediation_effect", "superseded_measurements", "rule_impact_by_canton",
     "reference_level_exceedance", "floor_vintage_effect_by_canton", "remediation_by_canton",
-    "town_exceedance",
+    "town_exceedance", "lognormal_summary_by_floor",
 ]
 
 CANTONS = {"BE": "Bern / Berne", "TI": "Ticino", "ZH": "Zürich"}
