@@ -103,3 +103,27 @@ CUTOFF_RULE = "before_cutoff"
 
 # Columns the population-weighted mean relies on; its checks require them to be non-null.
 ESTIMATOR_COLUMNS = ("building_id", "concentration", "town_id", "canton", "measurement_id")
+
+# Lookup tables as stored. Reading with a declared schema spares Spark the footer reads of
+# schema inference on every job start.
+POPULATIONS_SCHEMA = T.StructType(
+    [T.StructField("town_code", T.DoubleType()), T.StructField("population", T.DoubleType())]
+)
+STOREY_CENSUS_SCHEMA = T.StructType(
+    [
+        T.StructField("census_year", T.IntegerType()),
+        T.StructField("canton_full_name", T.StringType()),
+        T.StructField("storey_label", T.StringType()),
+        T.StructField("buildings", T.LongType()),
+    ]
+)
+FLOOR_2004_SCHEMA = T.StructType(
+    [T.StructField("canton", T.StringType()), T.StructField("mean_floor", T.DoubleType())]
+)
+TOWN_MERGES_SCHEMA = T.StructType(
+    [
+        T.StructField("old_town_id", T.LongType()),
+        T.StructField("new_town_id", T.LongType()),
+        T.StructField("merge_date", T.DateType()),
+    ]
+)

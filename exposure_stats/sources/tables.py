@@ -1,7 +1,8 @@
 """Parquet tables of the radon register and its lookups, one file (or folder) per table inside a data folder.
 
 ``readings`` is the fact table (it grows with the data); the others are dimensions. Readers
-select columns by name so that the scans prune to what a job uses.
+declare each table's schema, so no footer is read to infer it, and the scans prune to the
+columns a job uses.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ def table_path(folder: str, name: str) -> str:
 
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The raw reading register, 14 columns in register order."""
-    return spark.read.parquet(table_path(folder, "radon_readings")).select(*S.READING_COLUMNS)
+    return spark.read.schema(S.READINGS_SCHEMA).parquet(table_path(folder, "radon_readings"))
 
 
 def read_population_table(spark: SparkSession, folder: str) -> DataFrame:
     """Town populations as published: ``town_code`` and ``population`` stored as doubles."""
-    return spark.read.parquet(table_path(folder, "town_populations"))
+    return spark.read.schema(S.POPULATIONS_SCHEMA).parquet(table_path(folder, "town_populations"))
 
 
 def populations_by_town(population_table: DataFrame) -> DataFrame:
@@ -42,17 +43,15 @@ def populations_by_town(population_table: DataFrame) -> DataFrame:
 
 
 def read_town_merges(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "town_merges"))
+    return spark.read.schema(S.TOWN_MERGES_SCHEMA).parquet(table_path(folder, "town_merges"))
 
 
 def read_storey_census_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "storey_census"))
+    return spark.read.schema(S.STOREY_CENSUS_SCHEMA).parquet(table_path(folder, "storey_census"))
 
 
 def read_floor_2004(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "canton_floor_2004")).select(
-        "canton", "mean_floor"
-    )
+    return spark.read.schema(S.FLOOR_2004_SCHEMA).parquet(table_path(folder, "canton_floor_2004"))
 
 
 @dataclass(frozen=True)
