@@ -152,22 +152,27 @@ def variant_means(
     still decided per building over all readings. Returns ``variant``, ``by`` columns,
     ``national_mean``, ``covered_population`` and ``_matched`` (matched towns).
     """
+    # Variants travel as small integers through the scan and the aggregations (cheaper to
+    # hash than names) and get their names back on the aggregated result.
+    names = list(variants)
     floor_table = None
-    for name, (floors, _) in variants.items():
-        keyed = unique_floors(floors).select(F.lit(name).alias("variant"), "canton", "mean_floor")
+    for index, (floors, _) in enumerate(variants.values()):
+        keyed = unique_floors(floors).select(F.lit(index).alias("variant"), "canton", "mean_floor")
         floor_table = keyed if floor_table is None else floor_table.unionByName(keyed)
     variant = F.col("variant")
     in_period = F.lit(True)
-    for name, (_, cutoff) in variants.items():
+    for index, (_, cutoff) in enumerate(variants.values()):
         if cutoff is not None:
-            in_period = F.when(variant == F.lit(name), before_cutoff(cutoff)).otherwise(in_period)
-    rows = readings.withColumn("variant", F.explode(F.array(*[F.lit(n) for n in variants])))
+            in_period = F.when(variant == F.lit(index), before_cutoff(cutoff)).otherwise(in_period)
+    rows = readings.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1))))
     keys = ("variant", *by)
     groups = G.value_groups(
         rows, floor_table, by=keys, row_filter=in_period, floor_keys=("variant", "canton")
     )
     towns = G.town_values(G.building_values(groups), populations, by=keys)
-    return G.population_weighted_mean(towns, by=keys)
+    result = G.population_weighted_mean(towns, by=keys)
+    name = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("variant") + 1)
+    return result.withColumn("variant", name)
 
 
 def national_mean_comparison(
