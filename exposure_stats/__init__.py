@@ -9,8 +9,10 @@ The package is a set of functions that take and return lazy Spark DataFrames:
 * ``operators`` - the relational building blocks (remediation flag, floor
   correction, building / town / population-weighted means, distribution
   fits, data-quality profiles, merge-chain resolution);
-* ``plans``     - end-to-end jobs composed from the operators;
-* ``streaming`` - the same estimators kept current over a streamed register.
+* ``plans``     - the weighted-mean estimators and the rule audits, composed from the operators;
+* ``streaming`` - the same estimators kept current over a streamed register;
+* ``jobs``      - one ready-to-run job per result, taking a session and a data folder;
+* ``sql``       - reference SQL stating what each job returns, used by the tests.
 """
 
 __version__ = "0.1.0"
