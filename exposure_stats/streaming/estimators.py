@@ -11,14 +11,16 @@ ordinary readings) and the known-town rule per town.
 Each micro-batch writes its updated groups to ``<state>/updates/batch_id=<n>`` with overwrite,
 so a batch replayed after a failure replaces its own output; together with the query's
 checkpoint under ``<state>/checkpoint`` a restart neither loses nor double counts rows. The
-current state of a group is its row in the latest batch that updated it. State is one entry per
-(building, town) pair, so it grows with the building stock, not with time.
+current state of a group is its row in the latest batch that updated it; :func:`compact_state`
+writes that state as a snapshot, so reads need not go through the whole history. State is one
+entry per (building, town) pair, so it grows with the building stock, not with time.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,9 +116,24 @@ def run_rule_stream(
     return run_group_stream(groups, state, available_now=available_now)
 
 
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def current_groups(spark: SparkSession, state: str) -> DataFrame:
-    """The latest state of every group from the update log."""
+    """The latest state of every group: the newest snapshot (see :func:`compact_state`) and the
+    micro-batches written after it, each group taken from the latest batch that updated it."""
     updates = spark.read.parquet(f"{state}/updates")
+    snapshots = _read_if_present(spark, f"{state}/snapshots")
+    if snapshots is not None:
+        last = snapshots.agg(F.max("snapshot_id")).first()[0]
+        base = snapshots.where(F.col("snapshot_id") == last).drop("snapshot_id")
+        updates = updates.where(F.col("batch_id") > last).unionByName(
+            base.withColumn("batch_id", F.lit(last).cast(updates.schema["batch_id"].dataType))
+        )
     keys = list(G.BUILDING_KEYS)
     values = [c for c in updates.columns if c not in (*keys, "batch_id")]
     latest = updates.groupBy(*keys).agg(
@@ -125,6 +142,21 @@ def current_groups(spark: SparkSession, state: str) -> DataFrame:
     return latest.select(*keys, *[F.col("_state")[c].alias(c) for c in values])
 
 
+def compact_state(spark: SparkSession, state: str) -> int:
+    """Write the current state as a snapshot tagged with the last batch id it includes.
+
+    Later reads start from the snapshot and only read the batches written after it, so the
+    cost of reading no longer grows with the stream's history. Earlier batch folders stay in
+    place. Writing the same snapshot again replaces it, so an interrupted compaction can be
+    rerun. Returns the batch id of the snapshot.
+    """
+    last = spark.read.parquet(f"{state}/updates").agg(F.max("batch_id")).first()[0]
+    current_groups(spark, state).write.mode("overwrite").parquet(
+        f"{state}/snapshots/snapshot_id={last}"
+    )
+    return int(last)
+
+
 def national_mean_from_state(spark: SparkSession, state: str, populations: DataFrame) -> DataFrame:
     """``national_mean`` and ``covered_population`` over the stream's current state."""
     groups = current_groups(spark, state)

@@ -62,3 +62,21 @@ def test_late_after_remediation_row_supersedes(spark, scratch, small):
     expected = jobs.national_mean(spark, small).first()
     assert after["national_mean"] == pytest.approx(expected["national_mean"], rel=1e-12)
     assert before["national_mean"] != pytest.approx(expected["national_mean"], rel=1e-12)
+
+
+def test_compacted_state_gives_the_same_result(spark, small, scratch):
+    t = load_tables(spark, small)
+    floors = FL.census_floors(t.storey_census)
+    parts = _split_register(spark, small, f"{scratch}/cparts", 3)
+    inbox, state = f"{scratch}/cinbox", f"{scratch}/cstate"
+    _feed(spark, parts[0], inbox, 0)
+    _feed(spark, parts[1], inbox, 1)
+    ST.run_value_stream(spark, inbox, floors, state, max_files_per_trigger=1)
+    before = ST.national_mean_from_state(spark, state, t.populations).first()
+    last = ST.compact_state(spark, state)
+    assert ST.national_mean_from_state(spark, state, t.populations).first() == before
+    _feed(spark, parts[2], inbox, 2)
+    ST.run_value_stream(spark, inbox, floors, state, max_files_per_trigger=1)
+    assert ST.compact_state(spark, state) > last
+    mean = ST.national_mean_from_state(spark, state, t.populations).collect()
+    assert_same_rows(mean, jobs.national_mean(spark, small).collect())
