@@ -22,11 +22,13 @@ def sample_ids(labelled: DataFrame, per_label: int) -> DataFrame:
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float, rounds: int = 30) -> np.ndarray:
     """Weights of logistic regression without intercept (``y`` is 0 or 1), by Newton steps."""
     weights = np.zeros(x.shape[1])
-    ridge = penalty * np.eye(x.shape[1])
     for _ in range(rounds):
-        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (chance - y) / len(y) + penalty * weights
-        curve = (x * (chance * (1 - chance))[:, None]).T @ x / len(y) + ridge
+        slope, curve = penalty * weights, penalty * np.eye(x.shape[1])
+        for at in range(0, len(x), 1024):  # the rows may be many, so never copied all at once
+            some = x[at : at + 1024].astype(np.float64)
+            chance = 1 / (1 + np.exp(-np.clip(some @ weights, -30, 30)))
+            slope += some.T @ (chance - y[at : at + 1024]) / len(y)
+            curve += (some * (chance * (1 - chance))[:, None]).T @ some / len(y)
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-6:

@@ -28,9 +28,9 @@ from exposure_stats.llm.linear import fit_logistic, sample_ids
 from exposure_stats.llm.text import LOWER_ASCII, encoded
 
 #: Labelled documents that the model is fitted on, at most, of each label.
-LABELLED_ROWS = 5000
+LABELLED_ROWS = 2000
 #: Preference pairs drawn from them.
-PAIRS = 40_000
+PAIRS = 10_000
 #: Scores from here on count as good.
 ACCEPTED = 0.7
 
@@ -108,12 +108,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLE
     good, bad = np.flatnonzero(labels_found == 1), np.flatnonzero(labels_found == 0)
     if not len(good) or not len(bad):
         return QualityModel(np.zeros(0), 0.0, 0.0)
-    x = np.stack([np.frombuffer(row.row, np.float32) for row in rows]).astype(np.float64)
+    x = np.stack([np.frombuffer(row.row, np.float32) for row in rows])
     draw = np.random.default_rng(11)
     preferred, other = draw.choice(good, PAIRS), draw.choice(bad, PAIRS)
     # Each pair is shown in a random order, so that both outcomes occur.
     first = draw.integers(0, 2, PAIRS)
-    difference = (x[preferred] - x[other]) * np.where(first, 1, -1)[:, None]
+    difference = (x[preferred] - x[other]) * np.where(first, 1, -1).astype(np.float32)[:, None]
     weights = fit_logistic(difference, first, penalty=1e-5)
     scores = x @ weights
     # Labels are sampled separately, so each row counts for the share of its label in all labels.
