@@ -13,10 +13,18 @@ def id_remainder(doc_id: str, parts: int) -> Column:
 
 
 def sample_ids(labelled: DataFrame, per_label: int) -> DataFrame:
-    """At most ``per_label`` ids of each label, in hash order; reads only ``doc_id`` and ``label``."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = labelled.select("doc_id", "label").withColumn("_rank", F.row_number().over(order))
-    return ranked.where(F.col("_rank") <= per_label).drop("_rank")
+    """At most ``per_label`` ids of each label, in hash order; reads only ``doc_id`` and ``label``.
+
+    Labels are counted first, so that only about twice the wanted ids of even the most frequent
+    label are ranked.
+    """
+    ids = labelled.select("doc_id", "label", F.xxhash64("doc_id").alias("_hash"))
+    counts = ids.groupBy("label").agg(F.count("*").alias("_count"))
+    share = F.pmod("_hash", F.lit(1 << 20)) / F.lit(float(1 << 20))
+    few = ids.join(counts, "label").where(share * F.col("_count") <= 2 * per_label + 20)
+    order = Window.partitionBy("label").orderBy(share, "_hash", "doc_id")
+    ranked = few.withColumn("_rank", F.row_number().over(order))
+    return ranked.where(F.col("_rank") <= per_label).select("doc_id", "label")
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float, rounds: int = 30) -> np.ndarray:
