@@ -211,6 +211,19 @@ def grow_tree(counts: DataFrame, least_share: float = LEAST_SHARE) -> SuffixTree
     return SuffixTree(code, follow, distribution, np.log10(np.stack(rows)).astype(np.float32))
 
 
+def most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """``key, n`` of at most ``most`` words: all those above some frequency.
+
+    The limit comes from a histogram of frequencies, so nothing is sorted or gathered.
+    """
+    magnitude = F.floor(F.log2("n") * 16)
+    histogram = words.groupBy(magnitude.alias("magnitude")).count().orderBy(F.desc("magnitude")).collect()
+    sizes = np.cumsum([row["count"] for row in histogram])
+    fitting = int(np.searchsorted(sizes, most, "right"))
+    least = histogram[fitting - 1].magnitude if fitting else np.iinfo(np.int32).max
+    return words.where(magnitude >= int(least)).select("key", "n")
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 
@@ -225,7 +238,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     texts = counts.where("kind = 2").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     train_tokens = occurrences + texts
     size = float(train_tokens + distinct + bool(texts) + 1)
-    head = words.orderBy(F.desc("n"), "key").limit(HEAD_WORDS).select("key", "n").toArrow()
+    head = most_frequent(words, HEAD_WORDS).toArrow()
     order = np.argsort(head["key"].to_numpy().view(np.uint64))
     keys = np.append(head["key"].to_numpy().view(np.uint64)[order], np.uint64(2**64 - 1))
     chances = np.append((head["n"].to_numpy()[order] + 1.0) / size, 1.0)
