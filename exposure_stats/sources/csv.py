@@ -21,6 +21,8 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "encoding": "UTF-8",
+    # A quote inside a quoted cell is doubled, and a backslash is a plain character.
+    "escape": '"',
 }
 
 
@@ -33,9 +35,12 @@ def read_delimited(
     date_format: str | None = None,
     line_sep: str | None = None,
     encoding: str = "UTF-8",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Typed CSV scan with a header line, binding ``schema`` by position.
 
+    ``multi_line`` reads quoted cells that hold line breaks; a file is then not split over tasks.
+
     ``maxColumns`` is the schema's width, so a line with more fields fails the read.
     """
     reader = spark.read.schema(schema).options(
@@ -44,7 +49,9 @@ def read_delimited(
         encoding=encoding,
         mode="PERMISSIVE",
         enforceSchema=True,
+        escape='"',
         maxColumns=len(schema.fields),
+        multiLine=multi_line,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
@@ -149,6 +156,7 @@ def _read_text_sheet(spark: SparkSession, path: str | list[str], sep: str) -> Da
         header=True,
         sep=sep,
         encoding="UTF-8",
+        escape='"',
         inferSchema=False,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -164,6 +172,7 @@ def read_text_sheet(spark: SparkSession, path: str, columns: list[str]) -> DataF
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return spark.read.schema(schema).options(
         header=True,
+        escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxColumns=len(columns),

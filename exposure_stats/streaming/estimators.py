@@ -32,6 +32,10 @@ from exposure_stats.plans import audits as A
 # Files taken per micro-batch: bounds the work of one batch when a backlog of deliveries waits.
 STREAM_FILES_PER_TRIGGER = 64
 
+# Spark skips files that are older than this, counted back from the newest one. Deliveries may be
+# dated long ago, so the limit lies beyond the life of any register.
+STREAM_FILE_AGE = "36500d"
+
 
 def read_register_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -41,7 +45,7 @@ def read_register_stream(
     ``path`` is a folder of parquet files (subfolders included), or a single parquet file (then
     its folder is watched for that file name only).
     """
-    reader = spark.readStream.schema(S.READINGS_SCHEMA)
+    reader = spark.readStream.schema(S.READINGS_SCHEMA).option("maxFileAge", STREAM_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_single_file(spark, path):
@@ -161,7 +165,7 @@ def national_mean_from_state(spark: SparkSession, state: str, populations: DataF
     """``national_mean`` and ``covered_population`` over the stream's current state."""
     groups = current_groups(spark, state)
     towns = G.town_values(G.building_values(groups, "mean"), populations)
-    return G.population_weighted_mean(towns).drop("_matched")
+    return G.population_weighted_mean(towns).drop("_matched", "_any_bad")
 
 
 def rule_impact_from_state(spark: SparkSession, state: str, populations: DataFrame) -> DataFrame:
