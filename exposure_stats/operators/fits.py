@@ -15,7 +15,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exposure_stats.functions import math as M
 from exposure_stats.session import checkpoint_dir
 
 # Percentiles reported for distribution plots.
@@ -69,47 +68,52 @@ def trigamma(x: float) -> float:
     )
 
 
-# Newton steps for the gamma shape; from the closed-form start the error is squared each
-# step, so a handful reaches double precision.
-GAMMA_NEWTON_STEPS = 8
+class FitError(RuntimeError):
+    """A fit did not converge."""
+
+
+def _log_minus_digamma(k: float) -> tuple[float, float]:
+    """``ln(k) - digamma(k)`` and its derivative, without cancellation for large ``k``."""
+    if k < 30.0:
+        return math.log(k) - digamma(k), 1.0 / k - trigamma(k)
+    i, i2 = 1.0 / k, 1.0 / (k * k)
+    value = i * (0.5 + i * (1 / 12 - i2 * (1 / 120 - i2 * (1 / 252 - i2 / 240))))
+    return value, -i2 * (0.5 + i * (1 / 6 - i2 * (1 / 30 - i2 * (1 / 42 - i2 / 30))))
+
+
+def gamma_shape(s: float, tolerance: float = 1e-13, most_steps: int = 100) -> float:
+    """The ``k`` with ``ln(k) - digamma(k) = s``, by Newton's method on ``1 / k``."""
+    k = (3.0 - s + math.sqrt((s - 3.0) ** 2 + 24.0 * s)) / (12.0 * s)
+    for _ in range(most_steps):
+        value, slope = _log_minus_digamma(k)
+        inverse = 1.0 / k + (value - s) / (slope * k * k)
+        new = 1.0 / inverse if inverse > 0 else 2.0 * k
+        if abs(new - k) <= tolerance * k * 10:
+            return new
+        k = new
+    raise FitError("the gamma fit did not converge")
 
 
 def fit_gamma(corrected: DataFrame) -> DataFrame:
     """Maximum-likelihood gamma law: ``n``, ``shape`` and ``scale``.
 
-    One aggregate gives ``m`` = mean and ``g`` = mean of ``ln x``; the shape ``k`` solves
-    ``ln(k) - digamma(k) = s`` with ``s = ln(m) - g``. Newton's method runs as column
-    expressions on that one aggregated row, starting from the closed-form approximation
-    ``(3 - s + sqrt((s - 3)^2 + 24 s)) / (12 s)``; ``scale = m / k``. Null when ``n < 2``
-    or all values are equal.
+    The shape ``k`` solves ``ln(k) - digamma(k) = s``, where ``s`` is the log of the mean ``m``
+    minus the mean log. It is summed up as the mean of ``d - ln(1 + d)`` with ``d = x / m - 1``,
+    which stays exact when values hardly differ; this takes a second pass, so the values are
+    stored in the shared checkpoint folder first. ``scale = m / k``. Null when ``n < 2`` or all
+    values are equal.
     """
-    x = F.col("corrected")
-    stats = corrected.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(x).alias("m"),
-        F.avg(F.log(x)).alias("g"),
-        F.min(x).alias("lo"),
-        F.max(x).alias("hi"),
-    )
-    s = F.log(F.col("m")) - F.col("g")
-    start = (F.lit(3.0) - s + F.sqrt((s - F.lit(3.0)) ** 2 + F.lit(24.0) * s)) / (F.lit(12.0) * s)
-    solvable = (F.col("n") >= 2) & (F.col("hi") > F.col("lo")) & (s > 0)
-    target = s
-
-    def newton_step(k, _):
-        f = F.log(k) - M.digamma(k) - target
-        step = k - f / (F.lit(1.0) / k - M.trigamma(k))
-        return F.when(step > 0, step).otherwise(k / 2)
-
-    # The steps run as a fold over a short array, so the iterate is a lambda variable and the
-    # expression does not grow with the number of steps.
-    shape = F.aggregate(F.sequence(F.lit(1), F.lit(GAMMA_NEWTON_STEPS)), start, newton_step)
-    state = stats.select("n", "m", F.when(solvable, shape).alias("k"))
-    return state.select(
-        F.col("n").cast("long"),
-        F.col("k").alias("shape"),
-        (F.col("m") / F.col("k")).alias("scale"),
-    )
+    spark = corrected.sparkSession
+    checkpoint_dir(spark)
+    values = corrected.select(F.col("corrected").cast("double").alias("x")).checkpoint()
+    n, m, low, high = values.agg(F.count(F.lit(1)), F.avg("x"), F.min("x"), F.max("x")).first()
+    shape = None
+    if n >= 2 and high > low:
+        d = (F.col("x") - F.lit(m)) / F.lit(m)
+        s = values.agg(F.avg(d - F.log1p(d))).first()[0]
+        shape = gamma_shape(s) if s > 0 else None
+    row = (n, shape, m / shape if shape else None)
+    return spark.createDataFrame([row], "n bigint, shape double, scale double")
 
 
 def _student_t_log_constant(nu: float) -> float:
@@ -126,16 +130,19 @@ def _student_t_information(nu: float, sigma: float) -> tuple[float, float, float
     i_mm = (nu + 1.0) / ((nu + 3.0) * sigma * sigma)
     i_ss = 2.0 * nu / ((nu + 3.0) * sigma * sigma)
     i_sn = -2.0 / ((nu + 3.0) * (nu + 1.0) * sigma)
-    i_nn = 0.5 * (
-        0.5 * trigamma(nu / 2.0)
-        - 0.5 * trigamma((nu + 1.0) / 2.0)
-        - (nu + 5.0) / (nu * (nu + 1.0) * (nu + 3.0))
-    )
+    if nu > 1000.0:  # the exact terms cancel; this is their limit
+        i_nn = 3.5 / nu**4
+    else:
+        i_nn = 0.5 * (
+            0.5 * trigamma(nu / 2.0)
+            - 0.5 * trigamma((nu + 1.0) / 2.0)
+            - (nu + 5.0) / (nu * (nu + 1.0) * (nu + 3.0))
+        )
     return i_mm, i_ss, i_sn, i_nn
 
 
-# Degrees of freedom are kept within these bounds; the upper one stands for a normal law.
-MIN_DF, MAX_DF = 1e-3, 1e6
+# Fisher scoring moves 1 / df, in which the normal law is the regular point 0.
+MIN_DF = 1e-3
 
 
 def fit_student_t(
@@ -148,6 +155,10 @@ def fit_student_t(
     matrix. ``x`` is first checkpointed to the shared folder, so each pass reads one column
     instead of re-running the eligibility plan. Returns one row: ``n``, ``df``, ``loc``,
     ``scale``, ``log_likelihood`` and ``iterations``.
+
+    When the values have no heavier tails than a normal law (a kurtosis of at most 3), the
+    likelihood is highest in the limit of infinitely many degrees of freedom: ``df`` is infinity
+    and the rest describes the normal law. A fit that does not converge raises ``FitError``.
     """
     spark = logs.sparkSession
     checkpoint_dir(spark)
@@ -163,8 +174,10 @@ def fit_student_t(
         return spark.createDataFrame([(n, None, first["mu"], None, None, 0)], schema)
     mu, sigma, nu = float(first["mu"]), float(first["sd"]), 10.0
     x = F.col("x")
-    iterations = 0
-    sum_log_q = 0.0
+    fourth = values.agg(F.avg(((x - F.lit(mu)) / F.lit(sigma)) ** 4)).first()[0]
+    if fourth <= 3.0:
+        log_likelihood = -n / 2.0 * (math.log(2.0 * math.pi * sigma * sigma) + 1.0)
+        return spark.createDataFrame([(n, math.inf, mu, sigma, log_likelihood, 0)], schema)
     for iterations in range(1, max_iterations + 1):
         z = (x - F.lit(mu)) / F.lit(sigma)
         u = z * z / F.lit(nu)
@@ -183,19 +196,25 @@ def fit_student_t(
         step_sigma = (i_nn * g_sigma - i_sn * g_nu) / (n * det)
         step_nu = (i_ss * g_nu - i_sn * g_sigma) / (n * det)
         factor = 1.0
-        while sigma + factor * step_sigma <= 0 or nu + factor * step_nu <= MIN_DF:
+        step_inverse = -step_nu / (nu * nu)
+        while (
+            sigma + factor * step_sigma <= 0
+            or not 0.01 / nu < 1.0 / nu + factor * step_inverse < 1.0 / MIN_DF
+        ):
             factor /= 2.0
         new_mu = mu + factor * step_mu
         new_sigma = sigma + factor * step_sigma
-        new_nu = min(nu + factor * step_nu, MAX_DF)
+        new_nu = 1.0 / (1.0 / nu + factor * step_inverse)
         change = max(
             abs(new_mu - mu) / max(abs(mu), 1.0),
             abs(new_sigma - sigma) / sigma,
-            abs(new_nu - nu) / nu,
+            abs(1.0 / new_nu - 1.0 / nu),
         )
         mu, sigma, nu = new_mu, new_sigma, new_nu
         if change < tolerance:
             break
+    else:
+        raise FitError(f"the Student t fit did not converge in {max_iterations} passes")
     z2 = ((x - F.lit(mu)) / F.lit(sigma)) ** 2
     tail = values.agg(F.sum(F.log1p(z2 / F.lit(nu))).alias("s")).first()["s"]
     log_likelihood = n * (_student_t_log_constant(nu) - math.log(sigma)) - (
