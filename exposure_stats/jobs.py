@@ -127,7 +127,7 @@ def duplicate_measurement_ids(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_buildings_by_town(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct buildings and exact row count per measured town."""
     readings = load_tables(spark, folder).readings
-    return Q.approx_distinct_by(readings, "town_id", "building_id").select(
+    return Q.distinct_by(readings, "town_id", "building_id").select(
         "town_id",
         F.col("distinct_values").alias("buildings"),
         F.col("rows").alias("readings"),
@@ -230,19 +230,28 @@ def national_mean_historical(spark: SparkSession, folder: str) -> DataFrame:
     return ES.national_mean_historical(t.readings, t.populations, t.floor_2004)
 
 
+def resident_weighted_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """The national mean with buildings weighted by their residents."""
+    t = load_tables(spark, folder)
+    residents = spark.read.parquet(table_path(folder, "building_residents"))
+    return ES.resident_weighted_mean(t.readings, t.populations, _floors(t), residents)
+
+
 def national_mean_checked(spark: SparkSession, folder: str) -> DataFrame:
     """The national mean after logging the rule audits and checking its assumptions.
 
+    The audits are logged as warnings, which Python shows without any set-up.
+
     Fails with an error naming the failed check when eligible rows hold a null in a column
     the estimator relies on, or a town without a population row.
     """
     t = load_tables(spark, folder)
     # One pass gives both the per-rule failures and the retention counts.
-    totals = A.rule_totals(t.readings, t.populations, audit_cutoff=None).first()
-    for rule in S.RULE_ORDER:
+    totals = A.rule_totals(t.readings, t.populations).first()
+    for rule in (*S.RULE_ORDER, S.CUTOFF_RULE):
         share = totals[rule] / totals["total_rows"] if totals["total_rows"] else None
-        log.info("rule %s: %d rows fail (share %s)", rule, totals[rule], share)
-    log.info(
+        log.warning("rule %s: %d rows fail (share %s)", rule, totals[rule], share)
+    log.warning(
         "rows: %d before eligibility, %d after, %d removed; %d unknown town codes",
         totals["total_rows"], totals["eligible_rows"],
         totals["total_rows"] - totals["eligible_rows"], totals["unknown_towns"],

@@ -38,10 +38,10 @@ def one_sigma_coverage(logs: DataFrame, fit: DataFrame, by: tuple[str, ...] = ()
     """Per ``by`` group: the fit's ``n``, ``mu``, ``sigma`` and ``within_one_sigma``, the number
     of ``x`` with ``mu - sigma <= x <= mu + sigma`` (both ends included).
 
-    ``fit`` holds one row per group and is broadcast to the values; the fit's columns are
+    ``fit`` holds one row per group and is joined to the values; the fit's columns are
     carried through the same aggregate, so a summary built on this computes the fit once.
     """
-    joined = logs.join(F.broadcast(fit), list(by)) if by else logs.crossJoin(F.broadcast(fit))
+    joined = logs.join(fit, list(by)) if by else logs.crossJoin(F.broadcast(fit))
     x, mu, sigma = F.col("x"), F.col("mu"), F.col("sigma")
     return joined.groupBy(*by).agg(
         F.first("n").alias("n"),
@@ -54,10 +54,13 @@ def one_sigma_coverage(logs: DataFrame, fit: DataFrame, by: tuple[str, ...] = ()
 def lognormal_summary(logs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Fit, geometric mean and deviation, and one-sigma coverage per ``by`` group.
 
-    Two passes over ``x``: the fit (one row per group), then the coverage count. Without
+    Two passes over ``x``: the fit (one row per group), then the coverage count. The values are
+    stored in the shared checkpoint folder first, so the rules run once. Without
     ``by`` there is always one row: empty input gives n 0, within_one_sigma 0 and null
     statistics.
     """
+    checkpoint_dir(logs.sparkSession)
+    logs = logs.checkpoint()
     summary = one_sigma_coverage(logs, lognormal_fit(logs, by), by)
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     within = F.coalesce(F.col("within_one_sigma"), F.lit(0)).cast("long")

@@ -4,10 +4,12 @@ Every eligibility rule is decided either by the row alone, by its town (``known_
 its building (``not_superseded``: the building has a reading after remediation anywhere in the
 register). The building- and town-level estimators therefore never need the raw rows
 re-shuffled: one scan of the register feeds a partial (map-side) aggregation keyed by
-``(building_id, town_id)`` that keeps, separately for ordinary and for other readings, the
+``(building_id, town_id)`` of the rows that can matter, and keeps, separately for ordinary and for other readings, the
 count, sum and maximum of the floor-corrected values passing the row rules, plus whether the
-group holds an after-remediation reading. Only these partial states cross the network, so a
-building or town holding a large share of the readings costs no more than any other key.
+group holds an after-remediation reading. Only these partial states cross the network. In a register ordered by date a building's readings
+lie far apart, so with many scan tasks there is nearly one state per eligible reading; what the
+partial aggregation saves is the hot key, as a building or town holding a large share of the
+readings costs no more than any other.
 
 Remediation is then applied per building on the small aggregated table (a window on
 ``building_id``), and the known-town rule per town, where the population join happens anyway.
@@ -47,13 +49,15 @@ def value_groups(
     row_filter: Column | None = None,
     log_values: bool = False,
     floor_keys: tuple[str, ...] = ("canton",),
+    raw_counts: bool = False,
 ) -> DataFrame:
     """Partial sums of corrected readings per ``(*by, building_id, town_id)``.
 
     ``row_filter`` is an extra row-level condition (null drops the row). With ``log_values``
     the summed value is ``log10`` of the corrected reading (for geometric means).
     ``floor_keys`` are the columns the floor table is looked up by. Works on a batch or a
-    streaming ``readings`` frame.
+    streaming ``readings`` frame. Rows that neither pass the row rules nor mark a remediated
+    building leave before the aggregation; ``raw_counts`` keeps them, for the column ``rows``.
     """
     rows = attach_mean_floor(readings, floors, floor_keys)
     ok = R.all_of(R.row_local_rules(cutoff).values())
@@ -64,6 +68,8 @@ def value_groups(
         value = log_base(10.0, value)
     missing = F.col("mean_floor").isNull()
     ordinary = R.is_ordinary()
+    if not raw_counts:
+        rows = rows.where(ok | F.coalesce(R.is_after_remediation(), F.lit(False)))
     return rows.groupBy(*by, *BUILDING_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.bool_or(R.is_after_remediation()).alias("has_after"),
@@ -73,6 +79,20 @@ def value_groups(
     )
 
 
+def remap_groups(groups: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Move the groups of vanished towns to their final town and add up groups that now coincide.
+
+    ``resolved`` maps ``old_town_id`` to ``final_town_id``. Aggregated groups are joined, not
+    readings, so a town that holds many readings is no large key.
+    """
+    mapping = resolved.select(F.col("old_town_id").alias("town_id"), "final_town_id")
+    moved = groups.join(mapping, "town_id", "left")
+    moved = moved.withColumn("town_id", F.coalesce("final_town_id", "town_id"))
+    merge = {"has_after": F.bool_or, "m_ord": F.max, "m_oth": F.max, "bad_canton": F.min}
+    values = [name for name in groups.columns if name not in BUILDING_KEYS]
+    return moved.groupBy(*BUILDING_KEYS).agg(*[merge.get(name, F.sum)(name).alias(name) for name in values])
+
+
 def with_remediation(groups: DataFrame) -> DataFrame:
     """Add ``remediated``: whether any group of the same building has an after-remediation row."""
     return groups.withColumn(
@@ -197,6 +217,7 @@ def population_weighted_mean(towns: DataFrame, *, by: tuple[str, ...] = ()) -> D
         mean.cast("double").alias("national_mean"),
         F.coalesce(F.col("_population"), F.lit(0)).cast("long").alias("covered_population"),
         F.col("_matched"),
+        F.coalesce("_any_bad", F.lit(False)).alias("_any_bad"),
     )
     return result
 

@@ -21,7 +21,7 @@ from exposure_stats import schema as S
 from exposure_stats.functions.rules import before_cutoff
 from exposure_stats.operators import groups as G
 from exposure_stats.operators.floors import unique_floors
-from exposure_stats.operators.merges import remap_towns, resolve_town_merges
+from exposure_stats.operators.merges import resolve_town_merges
 
 
 def national_mean(
@@ -51,9 +51,9 @@ def national_mean(
     )
     towns = G.town_values(G.building_values(groups, statistic, level), populations, by=by)
     result = G.population_weighted_mean(towns, by=by)
-    if by:
-        result = result.where(F.col("_matched") > 0)
-    return result.drop("_matched")
+    if by:  # a group with a missing floor stays, so that its guard fails the job
+        result = result.where((F.col("_matched") > 0) | F.col("_any_bad"))
+    return result.drop("_matched", "_any_bad")
 
 
 # Reference level for radon in homes, in Bq/m3.
@@ -88,7 +88,9 @@ def town_exceedance(
     """
     groups = G.value_groups(readings, floors)
     towns = G.town_values(G.building_values(groups, "above", level), populations)
-    kept = towns.where(F.col("known") & (F.col("readings") > 0))
+    kept = towns.where(
+        F.col("eligible_town") & (F.col("readings") > 0) & (F.col("known") | F.col("any_bad"))
+    )
     share = G.missing_floor_guard(F.col("town_mean"), F.col("any_bad"), F.col("bad_canton"))
     return kept.select(
         "town_id",
@@ -133,8 +135,9 @@ def national_mean_with_merged_towns(
     readings: DataFrame, populations: DataFrame, floors: DataFrame, town_merges: DataFrame
 ) -> DataFrame:
     """The national mean after moving readings of merged-away towns to their current town."""
-    remapped = remap_towns(readings, resolve_town_merges(town_merges))
-    return national_mean(remapped, populations, floors)
+    groups = G.remap_groups(G.value_groups(readings, floors), resolve_town_merges(town_merges))
+    towns = G.town_values(G.building_values(groups), populations)
+    return G.population_weighted_mean(towns).drop("_matched", "_any_bad")
 
 
 def variant_means(
@@ -209,7 +212,7 @@ def floor_vintage_effect_by_canton(
     """
     variants = {"2009": (floors_2009, None), "2020": (floors_2020, None)}
     means = variant_means(readings, populations, variants, by=("canton",)).where(
-        F.col("_matched") > 0
+        (F.col("_matched") > 0) | F.col("_any_bad")
     )
     wide = means.groupBy("canton").pivot("variant", list(variants)).agg(
         F.first("national_mean")
@@ -235,13 +238,8 @@ def building_means(readings: DataFrame, populations: DataFrame, floors: DataFram
     Null town ids form their own group; a building under two towns gives two rows.
     """
     buildings = G.building_values(G.value_groups(readings, floors), "mean")
-    towns = G.town_values(buildings, populations).select(
-        F.col("town_id").alias("_town"), "eligible_town"
-    )
-    joined = buildings.where(F.col("n") > 0).join(
-        towns, F.col("town_id").eqNullSafe(F.col("_town"))
-    )
-    return joined.where(F.col("eligible_town")).select(
+    known = G.attach_known_town(buildings.where(F.col("n") > 0), populations)
+    return known.where(F.col("town_id").isNull() | F.col("known_town")).select(
         "building_id",
         "town_id",
         G.missing_floor_guard(F.col("building_value"), F.col("bad"), F.col("bad_canton"))
@@ -268,9 +266,10 @@ def covered_population(
     """Towns with at least one eligible reading that have a population row, and their total."""
     buildings = G.building_values(G.value_groups(readings, floors), "mean")
     towns = G.town_values(buildings, populations)
-    covered = towns.where(F.col("known") & (F.col("readings") > 0)).agg(
-        F.count(F.lit(1)).alias("towns"),
-        F.coalesce(F.sum("population"), F.lit(0)).cast("long").alias("covered_population"),
+    covered = towns.where(F.col("eligible_town") & (F.col("readings") > 0)).agg(
+        F.count_if("known").alias("towns"),
+        F.coalesce(F.sum(F.when(F.col("known"), F.col("population"))), F.lit(0))
+        .cast("long").alias("covered_population"),
         F.bool_or(F.col("any_bad")).alias("_any_bad"),
         F.min("bad_canton").alias("_bad_canton"),
     )
@@ -287,16 +286,16 @@ def covered_population(
 
 def town_summary(readings: DataFrame, populations: DataFrame, floors: DataFrame) -> DataFrame:
     """Per town known or measured: population, raw and eligible counts, buildings, town mean."""
-    buildings = G.building_values(G.value_groups(readings, floors), "mean")
+    buildings = G.building_values(G.value_groups(readings, floors, raw_counts=True), "mean")
     measured = (
         G.town_values(buildings, populations)
-        .where(F.col("town_id").isNotNull())
+        .where(F.col("town_id").isNotNull() | F.col("any_bad"))
         .select(
             "town_id",
             "raw_readings",
             F.when(F.col("known"), F.col("readings")).otherwise(F.lit(0)).alias("eligible"),
             F.when(F.col("known"), F.col("buildings")).otherwise(F.lit(0)).alias("nb"),
-            F.when(F.col("known") & (F.col("readings") > 0),
+            F.when(F.col("eligible_town") & (F.col("readings") > 0),
                    G.missing_floor_guard(F.col("town_mean"), F.col("any_bad"),
                                          F.col("bad_canton"))).alias("mean"),
         )
@@ -310,3 +309,31 @@ def town_summary(readings: DataFrame, populations: DataFrame, floors: DataFrame)
         F.coalesce(F.col("nb"), F.lit(0)).cast("long").alias("buildings"),
         F.col("mean").cast("double").alias("town_mean"),
     )
+
+
+def resident_weighted_mean(
+    readings: DataFrame, populations: DataFrame, floors: DataFrame, residents: DataFrame
+) -> DataFrame:
+    """The national mean with each building weighted by the people living in it.
+
+    Buildings without a positive number of residents are left out. One row:
+    ``resident_weighted_mean``, ``covered_population``, ``buildings_used``, ``buildings_left_out``.
+    """
+    means = building_means(readings, populations, floors)
+    known = populations.where(F.col("town_id").isNotNull()).select("town_id", "population")
+    living = residents.where(F.col("residents") > 0).select("building_id", "residents")
+    weight = F.col("residents").cast("double")
+    # Towns are summed up before their population is looked up, so a large town is no large key.
+    towns = means.join(living, "building_id", "left").groupBy("town_id").agg(
+        (F.sum(weight * F.col("building_mean")) / F.sum(weight)).alias("mean"),
+        F.count("residents").alias("used"),
+        F.count_if(F.col("residents").isNull()).alias("left_out"),
+    )
+    counted = F.when(F.col("used") > 0, F.col("population"))
+    return towns.join(known, "town_id").agg(
+        F.try_divide(F.sum(counted * F.col("mean")), F.sum(counted).cast("double"))
+        .alias("resident_weighted_mean"),
+        F.coalesce(F.sum(counted), F.lit(0)).cast("long").alias("covered_population"),
+        F.coalesce(F.sum("used"), F.lit(0)).cast("long").alias("buildings_used"),
+        F.coalesce(F.sum("left_out"), F.lit(0)).cast("long").alias("buildings_left_out"),
+    )
