@@ -32,7 +32,7 @@ from exposure_stats.llm.text import LOWER_ASCII, encoded
 from exposure_stats.session import scratch_path
 
 #: Fingerprints searched together below one upper node; larger nodes are split on further bits.
-NODE_LIMIT = 4096
+NODE_LIMIT = 16384
 FANOUT = 16
 SEED = 42
 _PAIRS_AT_ONCE = 1 << 21

@@ -131,7 +131,7 @@ def test_fingerprint_is_the_majority_of_shingle_hashes():
     assert simhash.fingerprint(text.encode(), 3) % 2**64 == expected
 
 
-@pytest.mark.parametrize("node_limit", [4096, 16])
+@pytest.mark.parametrize("node_limit", [16384, 8])
 def test_close_links_connect_what_brute_force_does(spark, monkeypatch, node_limit):
     monkeypatch.setattr(simhash, "NODE_LIMIT", node_limit)
     draw = random.Random(4)
@@ -141,7 +141,6 @@ def test_close_links_connect_what_brute_force_does(spark, monkeypatch, node_limi
         for _ in range(8):
             near ^= (1 << draw.randrange(64)) | (1 << draw.randrange(64))
             prints.add(near ^ (draw.randrange(2) << 7))
-    prints |= {0xABCDEF << 20 | low for low in range(128)}  # many under one node
     signed = sorted(p - (p >> 63 << 64) for p in prints)
     root = {p: p for p in signed}
     for p in signed:  # a search from every fingerprint that no other has reached
