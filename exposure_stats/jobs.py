@@ -230,6 +230,18 @@ def national_mean_historical(spark: SparkSession, folder: str) -> DataFrame:
     return ES.national_mean_historical(t.readings, t.populations, t.floor_2004)
 
 
+def national_mean_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard error and 95% interval of the national mean."""
+    t = load_tables(spark, folder)
+    return ES.national_mean_uncertainty(t.readings, t.populations, _floors(t))
+
+
+def mean_change_since_2004(spark: SparkSession, folder: str) -> DataFrame:
+    """What each town contributes to the change of the national mean since the 2004 method."""
+    t = load_tables(spark, folder)
+    return ES.mean_change_since_2004(t.readings, t.populations, _floors(t), t.floor_2004)
+
+
 def resident_weighted_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The national mean with buildings weighted by their residents."""
     t = load_tables(spark, folder)

@@ -174,7 +174,8 @@ def town_values(
     """Per ``(*by, town_id)``: the unweighted mean of building values and the population.
 
     ``eligible_town`` is the known-town rule: the town is null or has a population row.
-    Groups with no eligible reading are not counted as buildings.
+    Groups with no eligible reading are not counted as buildings. ``squared_deviations`` is the
+    sum over buildings of their squared distance from the town mean.
     """
     has = F.col("n") > 0
     towns = buildings.groupBy(*by, "town_id").agg(
@@ -182,6 +183,7 @@ def town_values(
         F.sum(F.when(has, F.col("n")).otherwise(F.lit(0))).cast("long").alias("readings"),
         F.count_if(has).alias("buildings"),
         F.avg(F.when(has, F.col("building_value"))).alias("town_mean"),
+        (F.var_pop(F.when(has, F.col("building_value"))) * F.count_if(has)).alias("squared_deviations"),
         F.bool_or(has & F.col("bad")).alias("any_bad"),
         F.min(F.when(has & F.col("bad"), F.col("bad_canton"))).alias("bad_canton"),
     )

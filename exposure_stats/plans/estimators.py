@@ -337,3 +337,101 @@ def resident_weighted_mean(
         F.coalesce(F.sum("used"), F.lit(0)).cast("long").alias("buildings_used"),
         F.coalesce(F.sum("left_out"), F.lit(0)).cast("long").alias("buildings_left_out"),
     )
+
+
+def national_mean_uncertainty(
+    readings: DataFrame, populations: DataFrame, floors: DataFrame
+) -> DataFrame:
+    """The national mean with its standard error and 95% interval.
+
+    A town's measured buildings count as a random sample of its buildings. Their variance around
+    the town mean gives the error of that mean; a town with one building takes the variance
+    pooled over all towns. Error and interval are null if no town has two buildings.
+    """
+    towns = G.town_values(G.building_values(G.value_groups(readings, floors)), populations)
+    eligible = towns.where(F.col("eligible_town") & (F.col("readings") > 0))
+    known, n = F.col("known"), F.col("buildings")
+    weight = F.when(known, F.col("population").cast("double"))
+    square = weight * weight
+    sums = eligible.agg(
+        F.sum(weight * F.col("town_mean")).alias("weighted"),
+        F.sum(weight).alias("weight"),
+        F.sum(F.when(n > 1, square * F.col("squared_deviations") / (n * (n - 1)))).alias("several"),
+        F.sum(F.when(n == 1, square)).alias("single"),
+        F.sum(F.when(known, F.col("squared_deviations"))).alias("deviations"),
+        F.sum(F.when(known, n - 1)).alias("freedom"),
+        F.count_if(known).alias("towns"),
+        F.coalesce(F.sum(F.when(known, n)), F.lit(0)).alias("buildings"),
+        F.count_if(known & (n == 1)).alias("single_building_towns"),
+        F.bool_or("any_bad").alias("any_bad"),
+        F.min("bad_canton").alias("bad_canton"),
+    )
+    pooled = F.try_divide(F.col("deviations"), F.col("freedom").cast("double"))
+    variance = F.coalesce("several", F.lit(0.0)) + pooled * F.coalesce("single", F.lit(0.0))
+    mean = G.missing_floor_guard(
+        F.try_divide("weighted", "weight"), F.col("any_bad"), F.col("bad_canton")
+    )
+    margin = F.lit(1.96) * F.col("standard_error")
+    return sums.select(
+        mean.cast("double").alias("national_mean"),
+        F.try_divide(F.sqrt(variance), F.col("weight")).alias("standard_error"),
+        F.col("towns").cast("long"),
+        F.col("buildings").cast("long"),
+        F.col("single_building_towns").cast("long"),
+    ).select(
+        "national_mean",
+        "standard_error",
+        (F.col("national_mean") - margin).alias("lower"),
+        (F.col("national_mean") + margin).alias("upper"),
+        "towns",
+        "buildings",
+        "single_building_towns",
+    )
+
+
+def mean_change_since_2004(
+    readings: DataFrame, populations: DataFrame, floors: DataFrame, floor_2004: DataFrame
+) -> DataFrame:
+    """How much each town moved the national mean between the 2004 method and today's.
+
+    One row per town that enters either calculation, with its mean and its share of the covered
+    population in both. Contributions are taken relative to the old national mean, so that they
+    sum to the change, and a newly measured town counts by its distance from the old mean. They
+    are null if either calculation has no towns.
+    """
+
+    def towns(name: str, table: DataFrame, cutoff: _dt.date | None) -> DataFrame:
+        groups = G.value_groups(readings, table, cutoff=cutoff)
+        found = G.town_values(G.building_values(groups), populations)
+        # A town with a missing floor stays, so that its guard fails the job.
+        kept = found.where((F.col("readings") > 0) & (F.col("known") | F.col("any_bad")))
+        mean = G.missing_floor_guard(F.col("town_mean"), F.col("any_bad"), F.col("bad_canton"))
+        return kept.select(
+            "town_id",
+            mean.cast("double").alias(f"{name}_mean"),
+            F.col("population").cast("double").alias(f"{name}_people"),
+        )
+
+    both = towns("old", floor_2004, S.CUTOFF_2004).join(towns("new", floors, None), "town_id", "full")
+    totals = both.agg(
+        F.sum("old_people").alias("old_total"),
+        F.sum("new_people").alias("new_total"),
+        F.try_divide(F.sum(F.col("old_people") * F.col("old_mean")), F.sum("old_people")).alias("base"),
+    )
+    weights = {
+        name: F.coalesce(F.try_divide(f"{name}_people", f"{name}_total"), F.lit(0.0))
+        for name in ("old", "new")
+    }
+    moved = {
+        name: F.when(weight == 0, 0.0).otherwise(weight * (F.col(f"{name}_mean") - F.col("base")))
+        for name, weight in weights.items()
+    }
+    comparable = F.col("old_total").isNotNull() & F.col("new_total").isNotNull()
+    return both.crossJoin(F.broadcast(totals)).select(
+        "town_id",
+        "old_mean",
+        "new_mean",
+        weights["old"].alias("old_weight"),
+        weights["new"].alias("new_weight"),
+        F.when(comparable, moved["new"] - moved["old"]).alias("contribution"),
+    )
