@@ -2,9 +2,9 @@
 
 Every source gets a target number of words. A document's expected number of copies is its
 source's target over the source's size. These expectations are summed up along the source, one
-offset is added, and a document is emitted once for every integer boundary its share of the sum
+random offset is added, and a document is emitted once for every integer boundary its share of the sum
 crosses. Walking a source in order of document size makes the words taken come close to the
-target, and a fixed offset makes reruns agree.
+target, and a seeded offset makes reruns agree.
 
 A source may hold most of the rows, so it is never ordered in one task: documents fall into
 buckets by source, magnitude of size and a hash, buckets are counted first, and only ranks inside
@@ -18,6 +18,8 @@ empty result. Only built-in column functions are used.
 
 from __future__ import annotations
 
+from random import Random
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ TOTAL_SHARE = 1.5
 MOST_COPIES = 2.0
 #: Hash buckets of a source's documents of one magnitude; a window ranks one bucket at a time.
 BUCKETS = 256
-OFFSET = 0.5
+#: Seed of the random offset; reruns with one seed agree.
+SEED = 42
 
 
 def word_count(text: Column) -> Column:
@@ -79,12 +82,12 @@ def source_targets(
     )
 
 
-def sampled_copies(docs: DataFrame, **settings: object) -> DataFrame:
+def sampled_copies(docs: DataFrame, seed: int = SEED, **settings: object) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``: how often each is emitted.
 
     ``settings`` are those of ``source_targets``.
     """
-    spark = docs.sparkSession
+    spark, offset = docs.sparkSession, Random(seed).random()
     docs = docs.drop("size", "source_size", "target", "copies")
     cell = ["_key", "_magnitude", "_bucket"]
     path = scratch_path(spark, "mix-cells")
@@ -99,7 +102,7 @@ def sampled_copies(docs: DataFrame, **settings: object) -> DataFrame:
     inside = Window.partitionBy(*cell).orderBy("_size", F.xxhash64(F.lit(2), "doc_id"), "doc_id")
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     upto = F.col("_start") + F.col("_rank")
-    crossed = F.floor(upto * expected + OFFSET) - F.floor((upto - 1) * expected + OFFSET)
+    crossed = F.floor(upto * expected + offset) - F.floor((upto - 1) * expected + offset)
     return (
         _keyed(docs)
         .join(lookup, cell)
