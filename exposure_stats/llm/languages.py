@@ -13,13 +13,13 @@ repeated rows do no harm; other columns are ignored, whatever their names.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ UNDETERMINED = "und"
 #: Mean similarity of letter statistics from which languages form one family.
 FAMILY_SHARE = 0.5
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _IN_WORD = np.zeros(256, np.uint32)
 _IN_WORD[list(range(97, 123)) + list(range(128, 256))] = list(range(1, 155))
 _PIECE = 1 << 20
