@@ -22,6 +22,7 @@ from random import Random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from exposure_stats.session import scratch_path
 
@@ -31,8 +32,10 @@ WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 #: No source, and so no document, is taken more often than this.
 MOST_COPIES = 2.0
-#: Hash buckets of a source's documents of one magnitude; a window ranks one bucket at a time.
+#: Hash buckets of a source's documents of one magnitude for every ``BUCKETED_ROWS`` documents; a
+#: window ranks one bucket at a time, so none grows with the corpus.
 BUCKETS = 256
+BUCKETED_ROWS = 1 << 24
 #: Seed of the random offset; reruns with one seed agree.
 SEED = 42
 
@@ -42,13 +45,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame, buckets: int) -> DataFrame:
     """``docs`` with its word count and the cell it falls in: source, magnitude of size, hash."""
     return (
         docs.withColumn("_size", word_count(F.col("text")))
         .withColumn("_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
         .withColumn("_magnitude", F.floor(F.log2(F.col("_size") + 1) * 32).cast("int"))
-        .withColumn("_bucket", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(BUCKETS)).cast("int"))
+        .withColumn("_bucket", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(buckets)).cast("int"))
     )
 
 
@@ -89,23 +92,31 @@ def sampled_copies(docs: DataFrame, seed: int = SEED, **settings: object) -> Dat
     """
     spark, offset = docs.sparkSession, Random(seed).random()
     docs = docs.drop("size", "source_size", "target", "copies")
+    keyed = _keyed(docs, BUCKETS * (1 + docs.count() // BUCKETED_ROWS))
     cell = ["_key", "_magnitude", "_bucket"]
     path = scratch_path(spark, "mix-cells")
-    counts = _keyed(docs).groupBy("source", *cell)
+    counts = keyed.groupBy("source", *cell)
     counts.agg(F.count("*").alias("_rows"), F.sum("_size").alias("_words")).write.parquet(path)
     cells = spark.read.parquet(path)
     sizes = cells.groupBy("source", "_key").agg(F.sum("_words").alias("source_size"))
-    before = Window.partitionBy("_key").orderBy("_magnitude", "_bucket")
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
-    starts = cells.select(*cell, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+
+    def rows_before(order: WindowSpec) -> Column:
+        return F.coalesce(F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # A source has few magnitudes, however many cells; the cells of a magnitude are ordered apart.
+    magnitudes = cells.groupBy("_key", "_magnitude").agg(F.sum("_rows").alias("_rows"))
+    smaller = rows_before(Window.partitionBy("_key").orderBy("_magnitude"))
+    magnitudes = magnitudes.select("_key", "_magnitude", smaller.alias("_smaller"))
+    earlier = rows_before(Window.partitionBy("_key", "_magnitude").orderBy("_bucket"))
+    starts = cells.select(*cell, earlier.alias("_earlier")).join(magnitudes, ["_key", "_magnitude"])
+    starts = starts.select(*cell, (F.col("_smaller") + F.col("_earlier")).alias("_start"))
     lookup = starts.join(source_targets(sizes, **settings).drop("source"), "_key")
     inside = Window.partitionBy(*cell).orderBy("_size", F.xxhash64(F.lit(2), "doc_id"), "doc_id")
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     upto = F.col("_start") + F.col("_rank")
     crossed = F.floor(upto * expected + offset) - F.floor((upto - 1) * expected + offset)
     return (
-        _keyed(docs)
-        .join(lookup, cell)
+        keyed.join(lookup, cell)
         .withColumn("_rank", F.row_number().over(inside))
         .select(
             *docs.columns,
