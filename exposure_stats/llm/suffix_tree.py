@@ -10,9 +10,11 @@ A byte is scored by the longest suffix of what precedes it that is a state.
 
 Frequent words are known better as a whole than from their spelling. The chance of a word is
 therefore the weighted mean of what the tree gives for its bytes and of its frequency with one
-added to each count, where all words never met share one count. The score from these frequencies
-alone is returned as a base to compare with. Counts cover all training documents. The most frequent words, a bounded number, travel to the tasks; all
-other words find their counts by a join.
+added to each count. All words never met share one count, divided among them by their spelling, so
+the chances of all texts add up to one at most. The score from the frequencies alone, where each
+word never met takes the whole shared count, is returned as a base to compare with. Counts cover
+all training documents. The most frequent words, a bounded number, travel to the tasks; all other
+words find their counts by a join.
 
 Null and empty texts consist of the end alone. Repeated rows are scored alike. Words are compared
 by 64-bit hashes. Without training documents all bytes are equally likely. Other columns are
@@ -283,14 +285,16 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     rest = scored.select("row", F.explode(F.arrays_zip("rest", "spelled")).alias("word"))
     rest = rest.select("row", F.col("word.rest").alias("key"), F.col("word.spelled").cast("double").alias("spelled"))
     chance = (F.coalesce("n", F.lit(0)) + 1.0) / size
-    both = WORD_WEIGHT * chance + (1 - WORD_WEIGHT) * F.pow(F.lit(10.0), "spelled")
+    met = F.log10(WORD_WEIGHT * chance + (1 - WORD_WEIGHT) * F.pow(F.lit(10.0), "spelled"))
+    # Words never met share one count: each gets the part that its spelling has.
+    never_met = F.col("spelled") + float(np.log10(WORD_WEIGHT / size + 1 - WORD_WEIGHT))
     rest = (
         rest.join(words.select("key", "n"), "key", "left")
         .groupBy("row")
         .agg(
             F.count("n").alias("more_known"),
             F.sum(F.log10(chance)).alias("more_base"),
-            F.sum(F.log10(both)).alias("more_model"),
+            F.sum(F.when(F.col("n").isNull(), never_met).otherwise(met)).alias("more_model"),
         )
     )
     none = F.lit(0)

@@ -214,9 +214,31 @@ def test_tree_gives_a_distribution_and_beats_word_frequencies(spark, data_dir):
     long = np.frombuffer(b"\n" + b"the water and " * 400, np.uint8)
     whole = tree.log_chances(long)
     assert whole[3000:3040] == pytest.approx(tree.log_chances(long[2990:3041])[-40:])
-    scored = suffix_tree.score_texts(docs.where(id_remainder("doc_id", 7) == 2), training)
-    score, base = scored.agg(F.sum("score"), F.sum("base_score")).first()
-    assert score > base
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    held_out = id_remainder("doc_id", 7) == 2
+    scored = suffix_tree.score_texts(docs.where(held_out), docs.where(~held_out))
+    # The base gives the whole shared count to each word never met, so texts with some do not compare.
+    score, base, n = scored.where("n_known = n_tokens").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
+    assert n > 20 and score > base
+
+
+def test_chances_of_texts_add_up_to_one_at_most(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = ["", *letters, *(a + b for a in letters for b in letters)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    training = spark.createDataFrame([(1, "a bc a"), (2, "bc")], "doc_id long, text string")
+    assert 0 < sum(10**r.score for r in suffix_tree.score_texts(docs, training).collect()) <= 1
+
+
+def test_a_word_of_any_length_has_a_score(spark):
+    docs = spark.createDataFrame([(1, "xq" * 5000)], "doc_id long, text string")
+    training = spark.createDataFrame([(1, "a bc a")], "doc_id long, text string")
+    assert -math.inf < suffix_tree.score_texts(docs, training).first().score < -5000
+
+
+def test_texts_without_letters_are_undetermined():
+    assert languages.features("12 ½ Ⅷ ² _") is None
+    assert languages.features("12 é") is not None
 
 
 def test_languages_and_quality_of_held_out_documents(spark, data_dir):
