@@ -21,7 +21,8 @@ def sample_ids(labelled: DataFrame, per_label: int) -> DataFrame:
     ids = labelled.select("doc_id", "label", F.xxhash64("doc_id").alias("_hash"))
     counts = ids.groupBy("label").agg(F.count("*").alias("_count"))
     share = F.pmod("_hash", F.lit(1 << 20)) / F.lit(float(1 << 20))
-    few = ids.join(counts, "label").where(share * F.col("_count") <= 2 * per_label + 20)
+    # One row per label, of each of which the caller's model holds a whole sample anyway.
+    few = ids.join(F.broadcast(counts), "label").where(share * F.col("_count") <= 2 * per_label + 20)
     order = Window.partitionBy("label").orderBy(share, "_hash", "doc_id")
     ranked = few.withColumn("_rank", F.row_number().over(order))
     return ranked.where(F.col("_rank") <= per_label).select("doc_id", "label")
