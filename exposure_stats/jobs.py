@@ -26,6 +26,7 @@ from exposure_stats.operators import floors as FL
 from exposure_stats.operators import merges as M
 from exposure_stats.operators import quality as Q
 from exposure_stats.plans import audits as A
+from exposure_stats.plans import curation as C
 from exposure_stats.plans import estimators as ES
 from exposure_stats.session import scratch_path
 from exposure_stats.sources import csv as CSV
@@ -215,6 +216,16 @@ def write_mean_floors(spark: SparkSession, folder: str, target: str | None = Non
     return CSV.read_mean_floor_file(spark, target)
 
 
+def curate_register(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the curated register as two tables, usable rows and rows set aside, and read both back.
+
+    Without ``target`` they go to a fresh folder under the shared checkpoint folder.
+    """
+    t = load_tables(spark, folder)
+    curated = C.curated_readings(t.readings, t.populations, _floors(t), t.town_merges)
+    return spark.read.parquet(*C.write_curated(curated, target or scratch_path(spark, "curated")))
+
+
 # Population-weighted means --------------------------------------------------------------
 
 
