@@ -28,6 +28,7 @@ from exposure_stats.operators import quality as Q
 from exposure_stats.plans import audits as A
 from exposure_stats.plans import curation as C
 from exposure_stats.plans import estimators as ES
+from exposure_stats.plans import recalibration as RC
 from exposure_stats.session import scratch_path
 from exposure_stats.sources import csv as CSV
 from exposure_stats.sources.tables import load_tables, table_path
@@ -253,6 +254,12 @@ def mean_change_since_2004(spark: SparkSession, folder: str) -> DataFrame:
     return ES.mean_change_since_2004(t.readings, t.populations, _floors(t), t.floor_2004)
 
 
+def recalibrate_floor_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """The floor coefficient estimated anew, and what it does to the national mean."""
+    t = load_tables(spark, folder)
+    return RC.recalibrate_floor_correction(t.readings, t.populations, _floors(t))
+
+
 def resident_weighted_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The national mean with buildings weighted by their residents."""
     t = load_tables(spark, folder)

@@ -23,6 +23,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from exposure_stats import schema as S
 from exposure_stats.functions import rules as R
 from exposure_stats.functions.math import log_base
 from exposure_stats.operators.floors import attach_mean_floor, corrected_value
@@ -50,12 +51,14 @@ def value_groups(
     log_values: bool = False,
     floor_keys: tuple[str, ...] = ("canton",),
     raw_counts: bool = False,
+    coefficient: float = S.FLOOR_COEFFICIENT,
 ) -> DataFrame:
     """Partial sums of corrected readings per ``(*by, building_id, town_id)``.
 
     ``row_filter`` is an extra row-level condition (null drops the row). With ``log_values``
     the summed value is ``log10`` of the corrected reading (for geometric means).
-    ``floor_keys`` are the columns the floor table is looked up by. Works on a batch or a
+    ``floor_keys`` are the columns the floor table is looked up by, ``coefficient`` that of the
+    floor correction. Works on a batch or a
     streaming ``readings`` frame. Rows that neither pass the row rules nor mark a remediated
     building leave before the aggregation; ``raw_counts`` keeps them, for the column ``rows``.
     """
@@ -63,7 +66,7 @@ def value_groups(
     ok = R.all_of(R.row_local_rules(cutoff).values())
     if row_filter is not None:
         ok = ok & F.coalesce(row_filter, F.lit(False))
-    value = corrected_value()
+    value = corrected_value(coefficient=coefficient)
     if log_values:
         value = log_base(10.0, value)
     missing = F.col("mean_floor").isNull()

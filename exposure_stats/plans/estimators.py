@@ -34,6 +34,7 @@ def national_mean(
     level: float | None = None,
     row_filter: Column | None = None,
     by: tuple[str, ...] = (),
+    coefficient: float = S.FLOOR_COEFFICIENT,
 ) -> DataFrame:
     """One row (per ``by`` group): ``national_mean``, ``covered_population``.
 
@@ -48,6 +49,7 @@ def national_mean(
         cutoff=cutoff,
         row_filter=row_filter,
         log_values=statistic == "geomean",
+        coefficient=coefficient,
     )
     towns = G.town_values(G.building_values(groups, statistic, level), populations, by=by)
     result = G.population_weighted_mean(towns, by=by)
