@@ -2,11 +2,14 @@ r"""Language-model scores from a probabilistic suffix tree.
 
 The model reads a text as its words, lower-cased and each followed by one space, one byte after
 the other, with a line break as the end. Its contexts have variable length: every context of up to
-``DEPTH`` bytes that makes up at least ``LEAST_SHARE`` of the corpus is a state, which bounds the
-tree at any corpus size. A state keeps a distribution of its own only if that diverges from the
-distribution of its longest proper suffix; otherwise it uses the latter. Distributions are smoothed
-with those of their suffixes down to equal chances for all bytes, so every text has a probability.
-A byte is scored by the longest suffix of what precedes it that is a state.
+``DEPTH`` bytes that was met ``LEAST_COUNT`` times is a state if the distribution of the next byte
+diverges from that of its longest proper suffix, so the tree grows with the corpus. Distributions
+are smoothed with those of their suffixes down to equal chances for all bytes, so every text has a
+probability. A byte is scored by the longest suffix of what precedes it that is a state.
+
+The states are a table. The most frequent ones, a bounded number, travel to the tasks as an automaton
+that reads a text in one go. A filter of fixed size tells which bytes may follow one of the others;
+these bytes find their states by a join.
 
 Frequent words are known better as a whole than from their spelling. The chance of a word is
 therefore the weighted mean of what the tree gives for its bytes and of its frequency with one
@@ -24,19 +27,19 @@ ignored, whatever their names.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposure_stats.llm.text import LOWER_ASCII, SPACES, encoded, hashed_words, text_groups
 from exposure_stats.session import scratch_path
 
 DEPTH = 5
-#: Contexts rarer than this are no states: at most 1 / LEAST_SHARE of each length are.
-LEAST_SHARE = 1e-5
+#: Times that a context must be met to be a state.
+LEAST_COUNT = 2
 #: Log-likelihood (in nats) that a distribution of its own must gain.
 LEAST_GAIN = 10.0
 DISCOUNT = 0.5
@@ -44,6 +47,10 @@ DISCOUNT = 0.5
 WORD_WEIGHT = 0.4
 #: Words whose counts every task holds.
 HEAD_WORDS = 1 << 18
+#: States that every task holds.
+HEAD_STATES = 1 << 18
+#: Bits of the filter for all other states; a prime.
+FILTER_BITS = (1 << 27) - 39
 _END = ord("\n")
 _GROUP_BYTES = 1 << 22
 _SEGMENT = 1024
@@ -125,12 +132,18 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Transitions between states and the log10 probabilities of their distributions."""
+    """Transitions between frequent states and the log10 probabilities of their distributions.
+
+    ``rare`` is the path of the table of all other states, if there are any, and ``rare_filter``
+    has the bits that their numbers set.
+    """
 
     symbol: np.ndarray
     follow: np.ndarray
     distribution: np.ndarray
     log_chance: np.ndarray
+    rare: str | None = None
+    rare_filter: np.ndarray | None = None
 
     def log_chances(self, data: np.ndarray) -> np.ndarray:
         """Log10 probability of every byte but the first, which ends the text before.
@@ -155,75 +168,166 @@ class SuffixTree:
         return result.T.ravel()[:size]
 
 
-def grow_tree(counts: DataFrame, least_share: float = LEAST_SHARE) -> SuffixTree:
+    def rare_states(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of bytes that may follow a rare state, the numbers of these states, and the bytes."""
+        found = [(np.empty(0, np.int64),) * 3]
+        if self.rare:
+            packed = context_symbols(data).view(np.int64)
+            for length in range(1, DEPTH + 1):
+                context = packed >> 8 & (1 << 8 * length) - 1
+                state = context + (length << 48)
+                slot = state % FILTER_BITS
+                bit = self.rare_filter[slot >> 6] >> (slot & 63).astype(np.uint64) & np.uint64(1)
+                place = np.flatnonzero((bit > 0) & (context >> 8 * (length - 1) > 0))
+                found.append((place, state[place], packed[place] & 255))
+        place, state, symbol = (np.concatenate(column) for column in zip(*found, strict=True))
+        order = np.argsort(place, kind="stable")
+        return place[order], state[order], symbol[order]
+
+
+def diverging_states(counts: DataFrame) -> DataFrame:
+    """``state, symbol, total, unseen, chance``: every state with the bytes met after it.
+
+    ``state`` is the context with its length from bit 48 on, ``total`` how often it was met. A byte
+    never met after it has ``unseen`` times the chance that it has after the longest suffix.
+    """
+    spark = counts.sparkSession
+    path = scratch_path(spark, "states")
+    of_context = Window.partitionBy("context")
+    for length in range(DEPTH + 1):
+        context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * length) - 1).cast("long"))
+        level = counts.where("kind = 1").select(
+            context.alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n"
+        )
+        if length:
+            level = level.where(F.shiftright("context", 8 * (length - 1)) > 0)  # else the text began later
+        level = level.groupBy("context", "symbol").agg(F.sum("n").alias("n"))
+        if length:
+            suffix = F.col("context").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1).cast("long"))
+            known = spark.read.parquet(f"{path}/length={length - 1}")
+            known = known.select(F.col("context").alias("suffix"), "symbol", F.col("chance").alias("shorter"))
+            level = level.withColumn("suffix", suffix).join(known, ["suffix", "symbol"])
+        else:
+            level = level.withColumn("shorter", F.lit(1 / 256))
+        level = level.select(
+            "context",
+            "symbol",
+            "n",
+            "shorter",
+            F.sum("n").over(of_context).alias("total"),
+            F.count("*").over(of_context).alias("met"),
+            F.sum(F.col("n") * F.log(F.col("n") / F.col("shorter"))).over(of_context).alias("gain"),
+        )
+        gain = F.col("gain") - F.col("total") * F.log("total")
+        own = (F.col("total") >= LEAST_COUNT) & (gain >= LEAST_GAIN) if length else F.lit(True)
+        unseen = DISCOUNT * F.col("met") / F.col("total")
+        smoothed = (F.col("n") - DISCOUNT) / F.col("total") + unseen * F.col("shorter")
+        level.select(
+            "context",
+            "symbol",
+            "total",
+            own.alias("own"),
+            unseen.alias("unseen"),
+            F.when(own, smoothed).otherwise(F.col("shorter")).alias("chance"),
+        ).write.parquet(f"{path}/length={length}")
+    state = F.col("context") + F.shiftleft(F.col("length").cast("long"), 48)
+    return spark.read.parquet(path).where("own").select(state.alias("state"), "symbol", "total", "unseen", "chance")
+
+
+def grow_tree(counts: DataFrame) -> SuffixTree:
     """The tree of the counted contexts."""
-    grams = counts.where("kind = 1")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    context = F.shiftright("key", 8).bitwiseAND(F.expr("shiftleft(1L, 8 * length) - 1"))
-    by_symbol = (
-        grams.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))))
-        .select("length", context.alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n")
-        .where("length = 0 or shiftright(context, 8 * (length - 1)) > 0")  # else the text began later
-        .groupBy("length", "context", "symbol")
-        .agg(F.sum("n").alias("n"))
-    )
-    frequent = by_symbol.groupBy("length", "context").agg(F.sum("n").alias("total"))
-    frequent = frequent.where(F.col("total") >= max(2.0, least_share * total)).drop("total")
-    # Bounded by least_share: so many contexts of each length at most, with their next bytes.
-    table = by_symbol.join(frequent, ["length", "context"]).toArrow()
-    length, context, symbol, n = (table[name].to_numpy() for name in ("length", "context", "symbol", "n"))
+    spark = counts.sparkSession
+    table = diverging_states(counts)
+    totals = table.groupBy("state").agg(F.max("total").alias("n"))
+    # A part of a context is met at least as often, so the parts of frequent states are frequent, too.
+    frequent = (F.col("state") == 0) | is_frequent(totals, HEAD_STATES, F.col("total"))
+    head = table.where(frequent).toArrow()
+    state, symbol, unseen, seen = (head[name].to_numpy() for name in ("state", "symbol", "unseen", "chance"))
+    own, first, which = np.unique(state, return_index=True, return_inverse=True)
+    unseen = unseen[first].astype(np.float32)
 
     used = np.union1d(symbol, [_END])
     code = np.full(256, len(used), np.int32)
     code[used] = np.arange(len(used))
     width = len(used) + 1  # the last column stands for each byte that never occurred
-    identity = np.append(context + (length.astype(np.int64) << 48), 0)
-    states, state = np.unique(identity, return_inverse=True)
-    seen = np.zeros((len(states), width), np.float32)
-    seen[state[:-1], code[symbol]] = n
-    depth, suffix_code = states >> 48, states & (1 << 48) - 1
-
-    def find(lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        wanted = codes + (lengths << 48)
-        at = np.minimum(np.searchsorted(states, wanted), len(states) - 1)
-        return np.where(states[at] == wanted, at, -1)
+    # To reach a state, the automaton passes through its parts.
+    parts = [np.zeros(1, np.int64)]
+    for length in range(1, DEPTH + 1):
+        contexts = own[own >> 48 == length] & (1 << 48) - 1
+        for size in range(1, length + 1):
+            for left_out in range(length - size + 1):
+                parts.append((contexts >> 8 * left_out & (1 << 8 * size) - 1) + (size << 48))
+    states = np.unique(np.concatenate(parts))
+    codes, bounds = states & (1 << 48) - 1, np.searchsorted(states >> 48, np.arange(DEPTH + 2))
 
     follow = np.zeros((len(states), width), np.int32)
-    rows = [np.full(width, 1 / 256)]
     distribution = np.zeros(len(states), np.int32)
-    for level in range(DEPTH + 1):
-        for one in np.flatnonzero(depth == level):
-            if level:
-                suffix = find(depth[one : one + 1] - 1, suffix_code[one : one + 1] & (1 << 8 * (level - 1)) - 1)[0]
-                follow[one], shorter = follow[suffix], rows[distribution[suffix]]
-                distribution[one] = distribution[suffix]
-            else:
-                shorter = rows[0]
-            if level < DEPTH:
-                longer = find(np.full(len(used), level + 1), (suffix_code[one] << 8) + used)
-                follow[one, :-1] = np.where(longer >= 0, longer, follow[one, :-1])
-            count = seen[one].astype(np.float64)
-            if count.sum():
-                met = count > 0
-                gain = (count[met] * np.log(count[met] / count.sum() / shorter[met])).sum()
-                if gain >= LEAST_GAIN or not level:
-                    left = DISCOUNT * met.sum() * shorter
-                    distribution[one] = len(rows)
-                    rows.append((np.maximum(count - DISCOUNT, 0) + left) / count.sum())
-    return SuffixTree(code, follow, distribution, np.log10(np.stack(rows)).astype(np.float32))
-
-
-def most_frequent(words: DataFrame, most: int) -> DataFrame:
-    """``key, n`` of at most ``most`` words: all those above some frequency.
+    chance = np.full((len(own) + 1, width), 1 / 256, np.float32)
+    for length in range(DEPTH + 1):
+        level = slice(bounds[length], bounds[length + 1])
+        if length:
+            suffix = np.searchsorted(states, (codes[level] & (1 << 8 * (length - 1)) - 1) + (length - 1 << 48))
+            follow[level], distribution[level] = follow[suffix], distribution[suffix]
+        if length < DEPTH:
+            longer = np.arange(bounds[length + 1], bounds[length + 2])
+            before = np.searchsorted(states, (codes[longer] >> 8) + (length << 48))
+            follow[before, code[codes[longer] & 255]] = longer
+        new = np.flatnonzero(own >> 48 == length)
+        at = np.searchsorted(states, own[new])
+        chance[new + 1] = unseen[new, None] * chance[distribution[at]]
+        distribution[at] = new + 1
+        met = state >> 48 == length
+        chance[which[met] + 1, code[symbol[met]]] = seen[met]
+    tree = SuffixTree(code, follow, distribution, np.log10(chance, out=chance))
+
+    others = table.where(~frequent)
+    if others.isEmpty():
+        return tree
+    path = scratch_path(spark, "rare-states")
+    chances = F.map_from_entries(F.collect_list(F.struct("symbol", "chance")))
+    others.groupBy("state").agg(F.max("unseen").alias("unseen"), chances.alias("chances")).write.parquet(path)
+    slots = spark.read.parquet(path).select((F.col("state") % FILTER_BITS).alias("slot"))
+    slots = slots.groupBy(F.shiftright("slot", 6).alias("at"))
+    slots = slots.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
+    rare_filter = np.zeros((FILTER_BITS >> 6) + 1, np.uint64)
+    rare_filter[slots["at"].to_numpy()] = slots["bits"].to_numpy().view(np.uint64)
+    return replace(tree, rare=path, rare_filter=rare_filter)
+
+
+def is_frequent(counts: DataFrame, most: int, n: Column) -> Column:
+    """Whether ``n`` is above the frequency that at most ``most`` rows of ``counts`` reach.
 
     The limit comes from a histogram of frequencies, so nothing is sorted or gathered.
     """
-    magnitude = F.floor(F.log2("n") * 16)
-    histogram = words.groupBy(magnitude.alias("magnitude")).count().orderBy(F.desc("magnitude")).collect()
+
+    def magnitude(n: Column) -> Column:
+        return F.floor(F.log2(n) * 16)
+
+    histogram = counts.groupBy(magnitude(F.col("n")).alias("magnitude")).count().orderBy(F.desc("magnitude")).collect()
     sizes = np.cumsum([row["count"] for row in histogram])
     fitting = int(np.searchsorted(sizes, most, "right"))
     least = histogram[fitting - 1].magnitude if fitting else np.iinfo(np.int32).max
-    return words.where(magnitude >= int(least)).select("key", "n")
+    return magnitude(n) >= int(least)
+
+
+def rare_gains(scored: DataFrame, tree: SuffixTree) -> DataFrame:
+    """``row, token, gain``: what rare states add to the log10 probabilities of tokens' spellings."""
+    bytes_after = scored.select("row", F.inline("after_rare"))
+    seen = F.try_element_at("chances", F.col("symbol"))
+    return (
+        bytes_after.join(scored.sparkSession.read.parquet(tree.rare), "state")
+        .withColumn("seen", seen)
+        .groupBy("row", "token", "place")
+        .agg(
+            # A byte met after a state was met after its suffixes, too: the longest such state counts,
+            # and all longer ones pass on a part of its chance.
+            F.coalesce(F.log10(F.max_by("seen", F.when(F.col("seen").isNotNull(), F.col("state")))), F.max("spelled")).alias("known"),
+            F.sum(F.when(F.col("seen").isNull(), F.log10("unseen")).otherwise(0.0)).alias("passed_on"),
+            F.max("spelled").alias("before"),
+        )
+        .groupBy("row", "token")
+        .agg(F.sum(F.col("known") + F.col("passed_on") - F.col("before")).alias("gain"))
+    )
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -240,66 +344,89 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     texts = counts.where("kind = 2").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     train_tokens = occurrences + texts
     size = float(train_tokens + distinct + bool(texts) + 1)
-    head = most_frequent(words, HEAD_WORDS).toArrow()
+    head = words.where(is_frequent(words, HEAD_WORDS, F.col("n"))).select("key", "n").toArrow()
     order = np.argsort(head["key"].to_numpy().view(np.uint64))
     keys = np.append(head["key"].to_numpy().view(np.uint64)[order], np.uint64(2**64 - 1))
     chances = np.append((head["n"].to_numpy()[order] + 1.0) / size, 1.0)
     end_chance = (texts + 1) / size
 
+    word = pa.struct({"token": pa.int64(), "key": pa.int64(), "chance": pa.float64(), "spelled": pa.float64()})
+    after = pa.struct({"token": pa.int64(), "place": pa.int64(), "state": pa.int64(), "symbol": pa.int64(), "spelled": pa.float64()})
+
+    def lists(kind: pa.StructType, columns: list[pa.Array], bounds: np.ndarray) -> pa.Array:
+        rows = pa.StructArray.from_arrays(columns, fields=list(kind))
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rows)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[] for _ in range(6)]
+            done = 0
             for group in text_groups(map(normalized, encoded(batch.column(1))), _GROUP_BYTES):
                 data = np.frombuffer(b"\n" + b"".join(group), np.uint8)
                 ends = np.flatnonzero((data[1:] == 32) | (data[1:] == _END))  # of all tokens
-                spelled = np.add.reduceat(tree.log_chances(data), np.append(0, ends[:-1] + 1), dtype=np.float64)
+                by_byte = tree.log_chances(data)
+                spelled = np.add.reduceat(by_byte, np.append(0, ends[:-1] + 1), dtype=np.float64)
                 is_end = data[1:][ends] == _END
-                hashes, _ = hashed_words(group, SPACES)
+                hashes = np.zeros(len(ends), np.uint64)
+                hashes[~is_end], _ = hashed_words(group, SPACES)
                 key = np.searchsorted(keys[:-1], hashes)
-                known, chance = np.ones(len(ends), bool), np.full(len(ends), end_chance)
-                known[~is_end], chance[~is_end] = keys[key] == hashes, chances[key]
+                known = is_end | (keys[key] == hashes)
+                chance = np.where(is_end, end_chance, chances[key])
+                place, state, symbol = tree.rare_states(data)
+                token = np.searchsorted(ends, place)
+                settled = known.copy()
+                settled[token] = False
                 both = WORD_WEIGHT * chance + (1 - WORD_WEIGHT) * 10**spelled
                 past = np.flatnonzero(is_end) + 1
                 first = np.append(0, past[:-1])
-                columns[0] += (past - first).tolist()
-                columns[1] += np.add.reduceat(known & ~is_end, first, dtype=np.int64).tolist()
-                columns[2] += np.add.reduceat(np.where(known, np.log10(chance), 0), first).tolist()
-                columns[3] += np.add.reduceat(np.where(known, np.log10(both), 0), first).tolist()
-                rest, at = hashes[~known[~is_end]].view(np.int64), np.append(0, np.cumsum(~known))
-                rest_spelled = spelled[~known].astype(np.float32)
-                for a, b in zip(at[first], at[past], strict=True):
-                    columns[4].append(rest[a:b])
-                    columns[5].append(rest_spelled[a:b])
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.float32())]
-            arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
-            names = ["doc_id", "n_tokens", "known", "base", "model", "rest", "spelled"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=names)
+                rest = np.flatnonzero(~settled)
+                word_columns = [
+                    pa.array(rest),
+                    pa.array(hashes[rest].view(np.int64)),
+                    pa.array(chance[rest], mask=~known[rest]),
+                    pa.array(spelled[rest]),
+                ]
+                after_columns = [pa.array(x) for x in (token, place, state, symbol, by_byte[place].astype(np.float64))]
+                arrays = [
+                    batch.column(0).slice(done, len(group)),
+                    pa.array(past - first),
+                    pa.array(np.add.reduceat(known & ~is_end, first, dtype=np.int64)),
+                    pa.array(np.add.reduceat(np.where(known, np.log10(chance), 0), first)),
+                    pa.array(np.add.reduceat(np.where(settled, np.log10(both), 0), first)),
+                    lists(word, word_columns, np.searchsorted(rest, np.append(0, past))),
+                    lists(after, after_columns, np.searchsorted(token, np.append(0, past))),
+                ]
+                names = ["doc_id", "n_tokens", "known", "base", "model", "rest", "after_rare"]
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
+                done += len(group)
 
     path = scratch_path(spark, "scored-texts")
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         score,
-        "doc_id long, n_tokens long, known long, base double, model double, rest array<long>, spelled array<float>",
+        "doc_id long, n_tokens long, known long, base double, model double, "
+        "rest array<struct<token: long, key: long, chance: double, spelled: double>>, "
+        "after_rare array<struct<token: long, place: long, state: long, symbol: long, spelled: double>>",
     )
     rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     scored = spark.read.parquet(path)
-    rest = scored.select("row", F.explode(F.arrays_zip("rest", "spelled")).alias("word"))
-    rest = rest.select("row", F.col("word.rest").alias("key"), F.col("word.spelled").cast("double").alias("spelled"))
-    chance = (F.coalesce("n", F.lit(0)) + 1.0) / size
-    met = F.log10(WORD_WEIGHT * chance + (1 - WORD_WEIGHT) * F.pow(F.lit(10.0), "spelled"))
+    rest = scored.select("row", F.inline("rest"))
+    if tree.rare:
+        rest = rest.join(rare_gains(scored, tree), ["row", "token"], "left")
+        rest = rest.withColumn("spelled", F.col("spelled") + F.coalesce("gain", F.lit(0.0))).drop("gain")
+    found = rest.where("chance is null").join(words.select("key", "n"), "key", "left")
+    if tree.rare:  # frequent words already have their chance
+        found = found.unionByName(rest.where("chance is not null"), allowMissingColumns=True)
+    from_count = (F.coalesce("n", F.lit(0)) + 1.0) / size
+    met = F.log10(WORD_WEIGHT * F.coalesce("chance", from_count) + (1 - WORD_WEIGHT) * F.pow(F.lit(10.0), "spelled"))
     # Words never met share one count: each gets the part that its spelling has.
     never_met = F.col("spelled") + float(np.log10(WORD_WEIGHT / size + 1 - WORD_WEIGHT))
-    rest = (
-        rest.join(words.select("key", "n"), "key", "left")
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("more_known"),
-            F.sum(F.log10(chance)).alias("more_base"),
-            F.sum(F.when(F.col("n").isNull(), never_met).otherwise(met)).alias("more_model"),
-        )
+    rest = found.groupBy("row").agg(
+        F.count("n").alias("more_known"),
+        F.sum(F.when(F.col("chance").isNull(), F.log10(from_count)).otherwise(0.0)).alias("more_base"),
+        F.sum(F.when(F.coalesce("chance", "n").isNull(), never_met).otherwise(met)).alias("more_model"),
     )
     none = F.lit(0)
     return (
-        scored.drop("rest", "spelled")
+        scored.drop("rest", "after_rare")
         .join(rest, "row", "left")
         .select(
             "doc_id",

@@ -230,6 +230,24 @@ def test_chances_of_texts_add_up_to_one_at_most(spark):
     assert 0 < sum(10**r.score for r in suffix_tree.score_texts(docs, training).collect()) <= 1
 
 
+def test_contexts_stay_states_when_the_corpus_grows(spark):
+    more = [(i, words(20_000, i)) for i in range(2, 40)]
+    training = spark.createDataFrame([(1, "quartz " * 30), *more], "doc_id long, text string")
+    tree = suffix_tree.grow_tree(suffix_tree.corpus_counts(training))
+    assert tree.log_chances(np.frombuffer(b"\n quartz", np.uint8))[-1] > math.log10(0.9)
+
+
+def test_states_found_by_a_join_score_like_those_held(spark, small, monkeypatch):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    training = docs.where(id_remainder("doc_id", 7) != 2)
+    held = {r.doc_id: r for r in suffix_tree.score_texts(docs, training).collect()}
+    monkeypatch.setattr(suffix_tree, "HEAD_STATES", 100)
+    assert suffix_tree.grow_tree(suffix_tree.corpus_counts(training)).rare
+    for r in suffix_tree.score_texts(docs, training).collect():
+        assert r[:-1] == pytest.approx(held[r.doc_id][:-1])
+        assert r.score == pytest.approx(held[r.doc_id].score, rel=1e-5)
+
+
 def test_a_word_of_any_length_has_a_score(spark):
     docs = spark.createDataFrame([(1, "xq" * 5000)], "doc_id long, text string")
     training = spark.createDataFrame([(1, "a bc a")], "doc_id long, text string")
