@@ -283,3 +283,14 @@ def test_licence_families(spark):
     found = licenses.scan(docs).collect()
     assert {r.paragraph: r.family for r in found} == lines
     assert all(r.confirmed == (r.family != "unknown") for r in found)
+
+
+def test_licence_texts_that_do_not_name_themselves(spark):
+    bsd = "Redistribution and use in source and binary\nforms, with or without modification, are permitted provided\nthat the following conditions are met:"
+    mit = "# Permission is hereby granted, free of\n# charge, to any person obtaining a copy of this software and associated\n# documentation files, to deal in the Software without restriction"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."
+    text = f"plain text\n\n{bsd}\n \n\n{mit}\n\nReleased under the MIT License.\nplain text\n\n{isc}\n"
+    found = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    expected = [(3, bsd, "BSD"), (8, mit, "MIT"), (12, "Released under the MIT License.", "MIT"), (15, isc, "ISC")]
+    assert sorted((r.place, r.paragraph, r.family) for r in found) == expected
+    assert all(r.confirmed for r in found)
