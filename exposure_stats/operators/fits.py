@@ -156,9 +156,11 @@ def fit_student_t(
     instead of re-running the eligibility plan. Returns one row: ``n``, ``df``, ``loc``,
     ``scale``, ``log_likelihood`` and ``iterations``.
 
-    When the values have no heavier tails than a normal law (a kurtosis of at most 3), the
-    likelihood is highest in the limit of infinitely many degrees of freedom: ``df`` is infinity
-    and the rest describes the normal law. A fit that does not converge raises ``FitError``.
+    The likelihood may have several maxima, so the scoring starts twice: from the moments, and
+    from heavy tails around the median. The likelier law is returned. When the values have a
+    kurtosis of at most 3, the normal law (``df`` is infinity) is a maximum and takes the place of
+    the first start. A heavy-tailed start that reaches no maximum of its own is left out; any
+    other fit that does not converge raises ``FitError``.
     """
     spark = logs.sparkSession
     checkpoint_dir(spark)
@@ -172,12 +174,43 @@ def fit_student_t(
     schema = "n bigint, df double, loc double, scale double, log_likelihood double, iterations int"
     if n < 2 or not first["sd"]:
         return spark.createDataFrame([(n, None, first["mu"], None, None, 0)], schema)
-    mu, sigma, nu = float(first["mu"]), float(first["sd"]), 10.0
+    mu, sigma = float(first["mu"]), float(first["sd"])
     x = F.col("x")
     fourth = values.agg(F.avg(((x - F.lit(mu)) / F.lit(sigma)) ** 4)).first()[0]
     if fourth <= 3.0:
         log_likelihood = -n / 2.0 * (math.log(2.0 * math.pi * sigma * sigma) + 1.0)
-        return spark.createDataFrame([(n, math.inf, mu, sigma, log_likelihood, 0)], schema)
+        law = (math.inf, mu, sigma, log_likelihood, 0)
+    else:
+        law = _student_t_maximum(values, n, (mu, sigma, 10.0), max_iterations, tolerance)
+    median = values.agg(F.percentile_approx("x", 0.5, 10_000)).first()[0]
+    deviation = values.agg(F.percentile_approx(F.abs(x - F.lit(median)), 0.5, 10_000)).first()[0]
+    if deviation > 0:
+        try:
+            start = (float(median), float(deviation), 1.0)
+            heavy = _student_t_maximum(values, n, start, max_iterations, tolerance, 1e-9 * sigma, 1e4)
+        except FitError:
+            heavy = law
+        if heavy[3] > law[3] + 1e-9 * abs(law[3]):
+            law = heavy
+    return spark.createDataFrame([(n, *law)], schema)
+
+
+def _student_t_maximum(
+    values: DataFrame,
+    n: int,
+    start: tuple[float, float, float],
+    max_iterations: int,
+    tolerance: float,
+    least_scale: float = 0.0,
+    most_df: float = math.inf,
+) -> tuple[float, float, float, float, int]:
+    """``df, loc, scale, log_likelihood, iterations`` of the maximum reached from ``start``.
+
+    Raises ``FitError`` when there is none within the limits of scale and degrees of freedom: the
+    scale goes to 0 when a value is repeated often, the degrees of freedom to infinity at a normal law.
+    """
+    mu, sigma, nu = start
+    x = F.col("x")
     for iterations in range(1, max_iterations + 1):
         z = (x - F.lit(mu)) / F.lit(sigma)
         u = z * z / F.lit(nu)
@@ -195,6 +228,8 @@ def fit_student_t(
         step_mu = g_mu / (n * i_mm)
         step_sigma = (i_nn * g_sigma - i_sn * g_nu) / (n * det)
         step_nu = (i_ss * g_nu - i_sn * g_sigma) / (n * det)
+        if not math.isfinite(step_mu + step_sigma + step_nu):
+            raise FitError("the Student t fit left the range of numbers")
         factor = 1.0
         step_inverse = -step_nu / (nu * nu)
         while (
@@ -211,6 +246,8 @@ def fit_student_t(
             abs(1.0 / new_nu - 1.0 / nu),
         )
         mu, sigma, nu = new_mu, new_sigma, new_nu
+        if not (sigma > least_scale and nu < most_df):
+            raise FitError("the Student t fit has no maximum near its start")
         if change < tolerance:
             break
     else:
@@ -220,7 +257,7 @@ def fit_student_t(
     log_likelihood = n * (_student_t_log_constant(nu) - math.log(sigma)) - (
         nu + 1.0
     ) / 2.0 * float(tail)
-    return spark.createDataFrame([(n, nu, mu, sigma, log_likelihood, iterations)], schema)
+    return nu, mu, sigma, log_likelihood, iterations
 
 
 def approx_quantiles(

@@ -84,6 +84,15 @@ def test_student_t_fit_is_a_likelihood_maximum(spark, small, corrected_values):
         assert loglik(row["df"] * (1 + d_nu), row["loc"] + d_mu, row["scale"] * (1 + d_sigma)) <= best
 
 
+def test_student_t_fit_finds_a_narrow_peak_with_light_tails(spark):
+    draw = np.random.default_rng(3)
+    x = np.concatenate([draw.normal(0, 0.02, 600), draw.normal(-1, 0.1, 200), draw.normal(1, 0.1, 200)])
+    assert np.mean((x - x.mean()) ** 4) / x.var() ** 2 < 3
+    row = FT.fit_student_t(spark.createDataFrame([(float(v),) for v in x], "x double")).first()
+    normal = -len(x) / 2 * (math.log(2 * math.pi * x.var()) + 1)
+    assert row["df"] < 2 and row["log_likelihood"] > normal + 100
+
+
 def test_qq_pairs_match_brute_force(spark, small, corrected_values):
     rows = jobs.qq_normal_logs(spark, small).orderBy("rank").collect()
     x = np.sort(np.log(corrected_values) / math.log(10))
