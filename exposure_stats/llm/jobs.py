@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposure_stats.llm import decontaminate, languages, licenses, mixing, quality, simhash, suffix_tree, token_counts, topk
+from exposure_stats.llm import clusters, decontaminate, languages, licenses, mixing, quality, simhash, suffix_tree
+from exposure_stats.llm import token_counts, topk, toxicity
 from exposure_stats.llm.linear import id_remainder
 
 
@@ -92,3 +93,19 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the documents that names a licence, with its family."""
     return licenses.scan(read(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document and its offending sentences; a fifth of the ids is held out of training."""
+    docs = read(spark, folder, "documents")
+    held_out = id_remainder("doc_id", 5) == 0
+    labels = read(spark, folder, "labels").where(~held_out)
+    judged = toxicity.judge_documents(docs, toxicity.fit_toxicity(docs, labels))
+    predicted = (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted")
+    return judged.select("doc_id", held_out.alias("held_out"), "score", predicted, "offending")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector after ten rounds from eight vectors chosen by a hash of their id."""
+    first = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    return clusters.cluster_summary(*clusters.cluster_vectors(read(spark, folder, "embeddings"), first))

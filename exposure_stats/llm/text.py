@@ -64,12 +64,11 @@ def _hash_piece(data: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, hashes
 
 
-def hashed_words(texts: list[bytes], separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, A-Z lower-cased, and where each text's words start.
+def placed_words(texts: list[bytes], separators: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of the texts: where they start in the texts joined by line breaks, their hashes, and the texts' starts.
 
-    The second array has one entry more than there are texts: words ``at[i]:at[i + 1]`` are
-    those of text ``i``. Equal words have equal hashes; unequal ones collide with a chance of
-    2**-64 a pair.
+    A-Z is lower-cased first. Equal words have equal hashes; unequal ones collide with a chance of
+    2**-64 a pair. The third array ends with the length of the whole.
     """
     in_word = np.ones(256, bool)
     in_word[list(separators)] = False
@@ -84,7 +83,17 @@ def hashed_words(texts: list[bytes], separators: bytes) -> tuple[np.ndarray, np.
         starts.append(some + begin)
         hashes.append(words)
         begin = end
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
+    return np.concatenate(starts), np.concatenate(hashes), bounds
+
+
+def hashed_words(texts: list[bytes], separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, A-Z lower-cased, and where each text's words start.
+
+    The second array has one entry more than there are texts: words ``at[i]:at[i + 1]`` are
+    those of text ``i``.
+    """
+    starts, hashes, bounds = placed_words(texts, separators)
+    return hashes, np.searchsorted(starts, bounds)
 
 
 def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
