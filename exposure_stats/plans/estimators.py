@@ -326,18 +326,21 @@ def resident_weighted_mean(
     living = residents.where(F.col("residents") > 0).select("building_id", "residents")
     weight = F.col("residents").cast("double")
     # Towns are summed up before their population is looked up, so a large town is no large key.
+    # The mean stands first in the product, and readings without a town stay until the end, so that
+    # a missing floor always fails the job.
     towns = means.join(living, "building_id", "left").groupBy("town_id").agg(
-        (F.sum(weight * F.col("building_mean")) / F.sum(weight)).alias("mean"),
+        (F.sum(F.col("building_mean") * weight) / F.sum(weight)).alias("mean"),
         F.count("residents").alias("used"),
         F.count_if(F.col("residents").isNull()).alias("left_out"),
     )
     counted = F.when(F.col("used") > 0, F.col("population"))
-    return towns.join(known, "town_id").agg(
+    matched = F.col("population").isNotNull()
+    return towns.join(known, "town_id", "left").agg(
         F.try_divide(F.sum(counted * F.col("mean")), F.sum(counted).cast("double"))
         .alias("resident_weighted_mean"),
         F.coalesce(F.sum(counted), F.lit(0)).cast("long").alias("covered_population"),
-        F.coalesce(F.sum("used"), F.lit(0)).cast("long").alias("buildings_used"),
-        F.coalesce(F.sum("left_out"), F.lit(0)).cast("long").alias("buildings_left_out"),
+        F.coalesce(F.sum(F.when(matched, F.col("used"))), F.lit(0)).cast("long").alias("buildings_used"),
+        F.coalesce(F.sum(F.when(matched, F.col("left_out"))), F.lit(0)).cast("long").alias("buildings_left_out"),
     )
 
 
@@ -406,7 +409,8 @@ def mean_change_since_2004(
         groups = G.value_groups(readings, table, cutoff=cutoff)
         found = G.town_values(G.building_values(groups), populations)
         # A town with a missing floor stays, so that its guard fails the job.
-        kept = found.where((F.col("readings") > 0) & (F.col("known") | F.col("any_bad")))
+        enters = F.col("known") | (F.col("eligible_town") & F.col("any_bad"))
+        kept = found.where((F.col("readings") > 0) & enters)
         mean = G.missing_floor_guard(F.col("town_mean"), F.col("any_bad"), F.col("bad_canton"))
         return kept.select(
             "town_id",

@@ -59,6 +59,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+#: Scratch paths handed out by this process and not removed yet.
+_handed_out: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    _handed_out.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, *paths: str) -> None:
+    """Remove scratch tables that nothing reads any more; without ``paths``, all that this process made.
+
+    Only paths from :func:`scratch_path` are accepted. Results that read from them must have been
+    collected or written elsewhere before.
+    """
+    for path in paths or tuple(_handed_out):
+        if path not in _handed_out:
+            raise ValueError(f"not a scratch path of this process: {path}")
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _handed_out.remove(path)

@@ -8,12 +8,13 @@ the same). Writers keep text exactly: leading and trailing spaces are not trimme
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from exposure_stats import schema as S
 from exposure_stats.functions.math import round_half_up
+from exposure_stats.session import scratch_path
 
 # Keep every character of a cell when writing CSV.
 _WRITE_OPTIONS = {
@@ -142,12 +143,12 @@ def read_mean_floor_file(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, MEAN_FLOOR_SCHEMA)
 
 
-def _drop_blank_rows(df: DataFrame) -> DataFrame:
-    """Drop rows whose cells are all null or empty (blank lines of a sheet export)."""
+def _blank(columns: list[str]) -> Column:
+    """Whether all cells of a row are null or empty (a blank line of a sheet export)."""
     blank = F.lit(True)
-    for name in df.columns:
+    for name in columns:
         blank = blank & F.coalesce(F.col(f"`{name}`") == F.lit(""), F.lit(True))
-    return df.where(~blank)
+    return blank
 
 
 def _read_text_sheet(spark: SparkSession, path: str | list[str], sep: str) -> DataFrame:
@@ -163,30 +164,51 @@ def _read_text_sheet(spark: SparkSession, path: str | list[str], sep: str) -> Da
     ).csv(path)
 
 
+# Where a row lies in its input: the file, the part of it that one task read, the row in that part.
+_PLACE = ["_file", "_part", "_row"]
+
+
+def _with_place(scan: DataFrame) -> DataFrame:
+    """Add the place of every row to a file scan; rows sorted by it are in input order.
+
+    Spark reads large files first and splits them over tasks, so a scan alone has no such order.
+    """
+    return scan.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_part"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+
+
 def _write_text_sheet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_text_sheet(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a comma CSV written by the preparation steps, every cell as text."""
+    """Read a comma CSV written by the preparation steps, every cell as text, in written order."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).options(
+    written = spark.read.schema(schema).options(
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxColumns=len(columns),
     ).csv(path)
+    # Files are numbered in written order; beyond 99,999 their names grow longer.
+    return _with_place(written).orderBy(F.length("_file"), *_PLACE).drop(*_PLACE)
 
 
 def prepare_measurements(spark: SparkSession, source: str | list[str], target: str) -> DataFrame:
     """Cut a wide semicolon register export to the 14 needed columns as comma CSV.
 
-    Blank lines are dropped; every other line is kept with its cells unchanged. Returns the
-    written file read back.
+    Blank lines are dropped; every other line is kept with its cells unchanged. Files are taken in
+    order of their names, and lines stay in their order within and over files. Returns the written
+    file read back in the same order.
     """
-    sheet = _drop_blank_rows(_read_text_sheet(spark, source, ";"))
-    _write_text_sheet(sheet.select(*[F.col(f"`{c}`") for c in S.EXPORT_COLUMNS]), target)
+    sheet = _read_text_sheet(spark, source, ";")
+    filled = _with_place(sheet).where(~_blank(sheet.columns)).orderBy(*_PLACE)
+    _write_text_sheet(filled.select(*[F.col(f"`{c}`") for c in S.EXPORT_COLUMNS]), target)
     return read_text_sheet(spark, target, list(S.EXPORT_COLUMNS))
 
 
@@ -197,8 +219,8 @@ def prepare_storey_census(
     spark: SparkSession, source: str | list[str], target: str, year: int
 ) -> DataFrame:
     """Cut a wide storey census sheet to canton, storey label and one year's building count."""
-    sheet = _drop_blank_rows(_read_text_sheet(spark, source, ","))
-    cut = sheet.select(
+    sheet = _read_text_sheet(spark, source, ",")
+    cut = sheet.where(~_blank(sheet.columns)).select(
         *[F.col(f"`{name}`").alias(alias) for alias, name in STOREY_SHEET_COLUMNS.items()],
         F.col(f"`{year}`").alias("buildings"),
     )
@@ -227,31 +249,48 @@ def _csv_cells(line):
     )
 
 
+def numbered_lines(spark: SparkSession, source: str | list[str]) -> DataFrame:
+    """``sheet, line_no, line``: the lines of text files, counted from 0 in each file.
+
+    A file may be split over many tasks: each part's lines are counted first, and the counts of the
+    parts before it are added to a line's number within its part. The lines are stored once in the
+    shared checkpoint folder, so that both steps see the same parts.
+    """
+    path = scratch_path(spark, "sheet-lines")
+    _with_place(spark.read.text(source)).write.parquet(path)
+    lines = spark.read.parquet(path)
+    parts = lines.groupBy("_file", "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_file", "_part", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+    # One row per part of a file, of which Spark's own file listing holds as many.
+    return lines.join(F.broadcast(parts), ["_file", "_part"]).select(
+        F.col("_file").alias("sheet"),
+        (F.col("_before") + F.col("_row") - F.col("_first")).alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def prepare_populations(spark: SparkSession, source: str | list[str], target: str) -> DataFrame:
     """Extract town code and inhabitants from published population sheets saved as CSV.
 
-    Each sheet has preamble lines, one header line, then lines of totals and notes to
-    discard before the towns. Line positions matter, so each sheet is read as one text value
-    (a sheet lists the towns of one country, so its size does not grow with the readings)
-    and split into numbered lines; sheets are processed in parallel, one per task.
+    Each sheet has preamble lines, one header line, then lines of totals and notes to discard
+    before the towns; their columns may stand in another order in each sheet. Returns the written
+    file read back, sheets in order of their names and towns in the order of their lines.
     """
-    sheets = spark.read.text(source, wholetext=True).select(
-        F.posexplode(F.split(F.col("value"), "\r?\n")).alias("line_no", "line"),
-        F.input_file_name().alias("sheet"),
-    )
+    lines = numbered_lines(spark, source)
     header_no = POPULATION_SHEET_PREAMBLE
     first_data = header_no + 1 + POPULATION_SHEET_DISCARDED
-    headers = sheets.where(F.col("line_no") == header_no).select(
+    headers = lines.where(F.col("line_no") == header_no).select(
         "sheet",
         *[
             F.array_position(_csv_cells(F.col("line")), name).alias(f"_pos_{alias}")
             for alias, name in POPULATION_SHEET_COLUMNS.items()
         ],
     )
-    data = sheets.where(
-        (F.col("line_no") >= first_data) & (F.trim(F.regexp_replace("line", ",", "")) != "")
-    ).select("sheet", "line_no", _csv_cells(F.col("line")).alias("cells"))
-    cut = data.join(headers, "sheet").select(
+    data = lines.where((F.col("line_no") >= first_data) & (F.trim(F.regexp_replace("line", ",", "")) != ""))
+    data = data.withColumn("cells", _csv_cells(F.col("line")))
+    # One header per file, of which Spark's own file listing holds as many.
+    cut = data.join(F.broadcast(headers), "sheet").orderBy("sheet", "line_no").select(
         *[
             F.nullif(F.try_element_at("cells", F.col(f"_pos_{alias}").cast("int")), F.lit(""))
             .alias(alias)

@@ -69,17 +69,41 @@ def test_gamma_of_nearly_equal_values(spark):
     assert fit.shape * fit.scale == pytest.approx(5.000005)
 
 
-@pytest.mark.parametrize(
-    "estimate",
-    ["covered_population", "town_summary", "national_mean_by_canton", "town_exceedance", "national_mean", "building_means"],
-)
-def test_missing_floor_fails_without_a_town(spark, small, estimate):
+# Every estimator that corrects readings for their floor, as a function of (spark, readings, tables).
+def _with_residents(readings, t, census):
+    living = readings.select("building_id", F.lit(2).alias("residents")).distinct()
+    return estimators.resident_weighted_mean(readings, t.populations, census, living)
+
+
+ESTIMATES = {
+    name: lambda readings, t, census, name=name: getattr(estimators, name)(readings, t.populations, census)
+    for name in (
+        "national_mean", "national_mean_by_canton", "national_mean_uncertainty", "building_means",
+        "town_means", "covered_population", "town_summary", "town_exceedance",
+    )
+} | {
+    "resident_weighted_mean": _with_residents,
+    "without_residents": lambda readings, t, census: estimators.resident_weighted_mean(
+        readings, t.populations, census, readings.select("building_id", F.lit(2).alias("residents")).limit(0)
+    ),
+    "mean_change_since_2004": lambda readings, t, census: estimators.mean_change_since_2004(
+        readings, t.populations, census, t.floor_2004
+    ),
+}
+
+
+@pytest.mark.parametrize("estimate", sorted(ESTIMATES))
+def test_only_eligible_readings_need_a_mean_floor(spark, small, estimate):
     t = load_tables(spark, small)
     clean = jobs.eligible_measurements(spark, small).select(*t.readings.columns)
-    one = clean.limit(1).withColumns({"canton": F.lit("XX"), "town_id": F.lit(None).cast("long")})
     census = floors.census_floors(t.storey_census)
+    one = clean.orderBy("measurement_id").limit(1).withColumn("canton", F.lit("XX"))
+    eligible = one.withColumn("town_id", F.lit(None).cast("long"))
     with pytest.raises(Exception, match="no mean floor for canton XX"):
-        getattr(estimators, estimate)(clean.unionByName(one), t.populations, census).collect()
+        ESTIMATES[estimate](clean.unionByName(eligible), t, census).collect()
+    unknown_town = one.withColumn("town_id", F.lit(-1).cast("long"))
+    not_validated = one.withColumn("validated", F.lit("N"))
+    ESTIMATES[estimate](clean.unionByName(unknown_town).unionByName(not_validated), t, census).collect()
 
 
 def test_empty_table_is_unique(spark):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from exposure_stats import schema as S
+from exposure_stats.session import remove_scratch, scratch_path
 from exposure_stats.sources import csv as CSV
 
 HEADER = "KANTON,ID_HAUS,EGID,GEMEINDENUMMER,ID_MESSUNG,MESSTYP,START_TIME,END_TIME,RAUMTYP,PERSONENAUFENTHALT,ETAGE,RADONEXPOSITION_KBQH_M3,RADONKONZENTRATION_BQ_M3,VALIDIERUNG"
@@ -132,3 +133,50 @@ def test_prepare_populations_from_several_sheets(spark, scratch):
     _write(f"{scratch}/sheets/b.csv", preamble + header + notes + ["3.0,Dd,300.0"])
     rows = CSV.prepare_populations(spark, f"{scratch}/sheets/*.csv", f"{scratch}/pops").collect()
     assert sorted(tuple(r) for r in rows) == [("1.0", "100.0"), ("2.0", "200.0"), ("3.0", "300.0")]
+
+
+@pytest.fixture()
+def small_splits(spark):
+    """Files are read in parts of 200 bytes and written in several, so that small ones are split over tasks."""
+    small = {
+        "spark.sql.files.maxPartitionBytes": "200",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_prepared_register_keeps_input_order(spark, scratch, small_splits):
+    # A made-up export in three files of different sizes, with blank lines.
+    names, ids = list(S.EXPORT_COLUMNS), iter(range(10_000))
+    for part, size in enumerate([5, 120, 40]):
+        rows = [";".join(["BE", str(next(ids)), *["v"] * 12]) for _ in range(size)]
+        _write(f"{scratch}/export/part-{part}.csv", [";".join(names), rows[0], ";" * 13, *rows[1:]])
+    out = CSV.prepare_measurements(spark, f"{scratch}/export", f"{scratch}/prepared")
+    assert [int(r["ID_HAUS"]) for r in out.collect()] == list(range(165))
+    assert len(glob.glob(f"{scratch}/prepared/part-*.csv")) > 1
+
+
+def test_population_sheets_larger_than_a_split(spark, scratch, small_splits):
+    # Made-up sheets; the second has its columns in another order.
+    preamble, notes = ["Titre,,", "x,,", ",,", "Etat,,", "Source,,"], ["Total,,", "Note,,", "---,,"]
+    first = [f'{i}.0,"Ort, {i}",{i * 10}.0' for i in range(400)]
+    second = [f"{i * 10}.0,Ort,{i}.0" for i in range(400, 450)]
+    _write(f"{scratch}/sheets/a.csv", [*preamble, "Code commune,Commune,Habitants", *notes, *first], "\r\n")
+    _write(f"{scratch}/sheets/b.csv", [*preamble, "Habitants,Commune,Code commune", *notes, *second])
+    rows = CSV.prepare_populations(spark, f"{scratch}/sheets/*.csv", f"{scratch}/pops").collect()
+    assert [tuple(r) for r in rows] == [(f"{i}.0", f"{i * 10}.0") for i in range(450)]
+
+
+def test_only_own_scratch_tables_are_removed(spark, scratch):
+    path = scratch_path(spark, "kept")
+    spark.range(3).write.parquet(path)
+    with pytest.raises(ValueError, match="not a scratch path"):
+        remove_scratch(spark, scratch)
+    assert spark.read.parquet(path).count() == 3
+    remove_scratch(spark, path)
+    assert not os.path.exists(path) and os.path.exists(scratch)
