@@ -23,6 +23,7 @@ from exposure_stats.operators import distribution as D
 from exposure_stats.operators import eligibility as E
 from exposure_stats.operators import fits as FT
 from exposure_stats.operators import floors as FL
+from exposure_stats.operators import laws as LW
 from exposure_stats.operators import merges as M
 from exposure_stats.operators import quality as Q
 from exposure_stats.plans import audits as A
@@ -466,6 +467,16 @@ def fit_student_t_logs(spark: SparkSession, folder: str) -> DataFrame:
     return FT.fit_student_t(D.log_concentrations(_corrected(spark, folder)))
 
 
+def compare_distribution_laws(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-normal, Pareto, gamma and Student t laws of corrected readings, ranked by Akaike's criterion."""
+    return LW.compare_laws(_corrected(spark, folder))
+
+
+def qq_other_laws(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted corrected readings against fitted Pareto, gamma and Student t quantiles."""
+    return LW.qq_other_laws(_corrected(spark, folder))
+
+
 def approx_concentration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of corrected readings."""
     return FT.approx_quantiles(_corrected(spark, folder))
@@ -488,6 +499,14 @@ def streaming_national_mean(spark: SparkSession, folder: str) -> DataFrame:
     return ST.national_mean_from_state(spark, state, t.populations)
 
 
+def streaming_lognormal_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-normal fit and its coverage kept current while the register is read as a stream."""
+    t = load_tables(spark, folder)
+    state = scratch_path(spark, "stream-lognormal-summary")
+    ST.run_reading_stream(spark, table_path(folder, "radon_readings"), _floors(t), state)
+    return ST.lognormal_summary_from_state(spark, state, t.populations)
+
+
 def streaming_rule_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per-rule failure counts kept current while the register is read as a stream."""
     t = load_tables(spark, folder)

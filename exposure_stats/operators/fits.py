@@ -72,7 +72,7 @@ class FitError(RuntimeError):
     """A fit did not converge."""
 
 
-def _log_minus_digamma(k: float) -> tuple[float, float]:
+def log_minus_digamma(k: float) -> tuple[float, float]:
     """``ln(k) - digamma(k)`` and its derivative, without cancellation for large ``k``."""
     if k < 30.0:
         return math.log(k) - digamma(k), 1.0 / k - trigamma(k)
@@ -85,7 +85,7 @@ def gamma_shape(s: float, tolerance: float = 1e-13, most_steps: int = 100) -> fl
     """The ``k`` with ``ln(k) - digamma(k) = s``, by Newton's method on ``1 / k``."""
     k = (3.0 - s + math.sqrt((s - 3.0) ** 2 + 24.0 * s)) / (12.0 * s)
     for _ in range(most_steps):
-        value, slope = _log_minus_digamma(k)
+        value, slope = log_minus_digamma(k)
         inverse = 1.0 / k + (value - s) / (slope * k * k)
         new = 1.0 / inverse if inverse > 0 else 2.0 * k
         if abs(new - k) <= tolerance * k * 10:
@@ -116,7 +116,7 @@ def fit_gamma(corrected: DataFrame) -> DataFrame:
     return spark.createDataFrame([row], "n bigint, shape double, scale double")
 
 
-def _student_t_log_constant(nu: float) -> float:
+def student_t_log_constant(nu: float) -> float:
     """``lnGamma((nu + 1) / 2) - lnGamma(nu / 2) - ln(nu * pi) / 2``."""
     return math.lgamma((nu + 1.0) / 2.0) - math.lgamma(nu / 2.0) - 0.5 * math.log(nu * math.pi)
 
@@ -254,7 +254,7 @@ def _student_t_maximum(
         raise FitError(f"the Student t fit did not converge in {max_iterations} passes")
     z2 = ((x - F.lit(mu)) / F.lit(sigma)) ** 2
     tail = values.agg(F.sum(F.log1p(z2 / F.lit(nu))).alias("s")).first()["s"]
-    log_likelihood = n * (_student_t_log_constant(nu) - math.log(sigma)) - (
+    log_likelihood = n * (student_t_log_constant(nu) - math.log(sigma)) - (
         nu + 1.0
     ) / 2.0 * float(tail)
     return nu, mu, sigma, log_likelihood, iterations

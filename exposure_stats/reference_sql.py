@@ -10,7 +10,15 @@ from pathlib import Path
 
 SQL_FOLDER = Path(__file__).with_name("sql")
 
+#: Streaming jobs return what a batch job does, so they share its query.
+SAME_RESULT = {
+    "streaming_national_mean": "national_mean",
+    "streaming_rule_impact": "rule_impact",
+    "streaming_lognormal_summary": "lognormal_summary",
+}
+
 
 def reference_sql() -> dict[str, str]:
     """Job name to SQL text, for every job with a reference query."""
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_FOLDER.glob("*.sql"))}
+    found = {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_FOLDER.glob("*.sql"))}
+    return found | {job: found[batch] for job, batch in SAME_RESULT.items()}

@@ -25,10 +25,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure_stats import schema as S
+from exposure_stats.functions import rules as R
+from exposure_stats.operators import distribution as D
 from exposure_stats.operators import groups as G
+from exposure_stats.operators.eligibility import attach_lookups
+from exposure_stats.operators.floors import attach_mean_floor, corrected_value, missing_floor_error
 from exposure_stats.plans import audits as A
 
 
+# What the log-normal fit needs to know of a reading besides its value.
+_READING_LOG = ("building_id", "town_id", "canton", "measurement_type")
+_READING_LOG_SCHEMA = "building_id long, town_id long, canton string, measurement_type string"
+
 # Files taken per micro-batch: bounds the work of one batch when a backlog of deliveries waits.
 STREAM_FILES_PER_TRIGGER = 64
 
@@ -106,6 +114,28 @@ def run_value_stream(
     return run_group_stream(groups, state, available_now=available_now)
 
 
+def run_reading_stream(
+    spark: SparkSession,
+    readings_path: str,
+    floors: DataFrame,
+    state: str,
+    *,
+    max_files_per_trigger: int | None = STREAM_FILES_PER_TRIGGER,
+    available_now: bool = True,
+):
+    """Stream the register into a log of the corrected readings that may count.
+
+    How many readings lie within limits that follow from all of them cannot be told from sums, so
+    every reading that passes the row rules is kept, in a few narrow columns, with the
+    after-remediation readings that decide about others. Nothing is held in the state store.
+    """
+    rows = attach_mean_floor(read_register_stream(spark, readings_path, max_files_per_trigger), floors)
+    log = rows.select(*_READING_LOG, R.all_of(R.row_local_rules().values()).alias("passes"),
+                      corrected_value().alias("corrected"))
+    kept = log.where(F.col("passes") | F.coalesce(R.is_after_remediation(), F.lit(False)))
+    return run_group_stream(kept, state, available_now=available_now)
+
+
 def run_rule_stream(
     spark: SparkSession,
     readings_path: str,
@@ -172,3 +202,18 @@ def rule_impact_from_state(spark: SparkSession, state: str, populations: DataFra
     """Per-rule failure counts and shares over the stream's current state."""
     totals = A.rule_totals_from_groups(current_groups(spark, state), populations)
     return A.rule_impact_from_totals(totals)
+
+
+def lognormal_summary_from_state(spark: SparkSession, state: str, populations: DataFrame) -> DataFrame:
+    """The log-normal fit and its coverage over all readings streamed so far.
+
+    The rules that look at a building's or town's other rows are applied here, so it does not matter
+    in which order rows arrived. An eligible reading without a mean floor fails the job.
+    """
+    log = _read_if_present(spark, f"{state}/updates")
+    if log is None:  # nothing has arrived yet
+        log = spark.createDataFrame([], f"{_READING_LOG_SCHEMA}, passes boolean, corrected double")
+    flagged = attach_lookups(log, populations).where(F.col("passes"))
+    eligible = flagged.where(R.known_town(F.col("_town_known")) & R.not_superseded(F.col("_remediated")))
+    value = F.when(F.col("corrected").isNull(), missing_floor_error()).otherwise(F.col("corrected"))
+    return D.lognormal_summary(D.log_concentrations(eligible.select(value.cast("double").alias("corrected"))))

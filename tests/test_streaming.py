@@ -80,3 +80,36 @@ def test_compacted_state_gives_the_same_result(spark, small, scratch):
     assert ST.compact_state(spark, state) > last
     mean = ST.national_mean_from_state(spark, state, t.populations).collect()
     assert_same_rows(mean, jobs.national_mean(spark, small).collect())
+
+
+def test_lognormal_summary_does_not_depend_on_deliveries(spark, small, scratch):
+    t = load_tables(spark, small)
+    floors = FL.census_floors(t.storey_census)
+    expected = jobs.lognormal_summary(spark, small).collect()
+    after = F.coalesce(F.col("measurement_type") == "Messung nach der Sanierung", F.lit(False))
+    some = F.abs(F.xxhash64("measurement_id")) % 3 == 0
+    deliveries = [t.readings.where(~after & some), t.readings.where(~after & ~some), t.readings.where(after)]
+    for name, order in (("late", deliveries), ("early", deliveries[::-1])):
+        inbox, state = f"{scratch}/{name}", f"{scratch}/{name}-state"
+        for i, delivery in enumerate(order):  # stopped after every delivery, then started again
+            delivery.write.parquet(f"{inbox}/{i}")
+            ST.run_reading_stream(spark, inbox, floors, state, max_files_per_trigger=1)
+        found = ST.lognormal_summary_from_state(spark, state, t.populations).collect()
+        assert_same_rows(found, expected)
+
+
+def test_lognormal_stream_needs_floors_of_eligible_readings_only(spark, small, scratch):
+    t = load_tables(spark, small)
+    floors = FL.census_floors(t.storey_census)
+    one = jobs.eligible_measurements(spark, small).select(*t.readings.columns).limit(1)
+    one = one.withColumn("canton", F.lit("XX"))
+    for town, fails in ((-1, False), (None, True)):
+        inbox, state = f"{scratch}/inbox{town}", f"{scratch}/state{town}"
+        one.withColumn("town_id", F.lit(town).cast("long")).write.parquet(inbox)
+        ST.run_reading_stream(spark, inbox, floors, state)
+        if fails:
+            with pytest.raises(Exception, match="no mean floor for canton XX"):
+                ST.lognormal_summary_from_state(spark, state, t.populations).collect()
+        else:
+            assert ST.lognormal_summary_from_state(spark, state, t.populations).first().n == 0
+    assert ST.lognormal_summary_from_state(spark, f"{scratch}/nothing", t.populations).first().n == 0
