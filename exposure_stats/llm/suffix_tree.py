@@ -7,9 +7,10 @@ diverges from that of its longest proper suffix, so the tree grows with the corp
 are smoothed with those of their suffixes down to equal chances for all bytes, so every text has a
 probability. A byte is scored by the longest suffix of what precedes it that is a state.
 
-The states are a table. The most frequent ones, a bounded number, travel to the tasks as an automaton
-that reads a text in one go. A filter of fixed size tells which bytes may follow one of the others;
-these bytes find their states by a join.
+The tree is a table of its contexts, with every byte met after each. A byte and the ``DEPTH`` bytes
+before it determine its chance, so each such sequence of the corpus has its chance worked out once.
+The most frequent sequences, a bounded number, travel to the tasks in a hash table of fixed size; the
+few others in the scored texts, known or never met, find their chances in the tree by joins.
 
 Frequent words are known better as a whole than from their spelling. The chance of a word is
 therefore the weighted mean of what the tree gives for its bytes and of its frequency with one
@@ -27,7 +28,7 @@ ignored, whatever their names.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -47,13 +48,11 @@ DISCOUNT = 0.5
 WORD_WEIGHT = 0.4
 #: Words whose counts every task holds.
 HEAD_WORDS = 1 << 18
-#: States that every task holds.
-HEAD_STATES = 1 << 18
-#: Bits of the filter for all other states; a prime.
-FILTER_BITS = (1 << 27) - 39
+#: Sequences of bytes whose chances every task holds, and the bits that number their places.
+HEAD_SEQUENCES = 1 << 20
+PLACE_BITS = 22
 _END = ord("\n")
 _GROUP_BYTES = 1 << 22
-_SEGMENT = 1024
 _HELD = 1 << 22
 
 
@@ -131,65 +130,49 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class SuffixTree:
-    """Transitions between frequent states and the log10 probabilities of their distributions.
+class HeldSequences:
+    """Log10 chances of the frequent sequences, in a table with two places for each.
 
-    ``rare`` is the path of the table of all other states, if there are any, and ``rare_filter``
-    has the bits that their numbers set.
+    A sequence that finds both places taken by others is left out, like a rare one.
     """
 
-    symbol: np.ndarray
-    follow: np.ndarray
-    distribution: np.ndarray
+    sequence: np.ndarray
     log_chance: np.ndarray
-    rare: str | None = None
-    rare_filter: np.ndarray | None = None
-
-    def log_chances(self, data: np.ndarray) -> np.ndarray:
-        """Log10 probability of every byte but the first, which ends the text before.
-
-        A state depends on the last ``DEPTH`` bytes only, so the bytes are walked through in many
-        segments at the same time, each with a run-up of that length.
-        """
-        size = len(data) - 1
-        segments = -(-size // _SEGMENT)
-        padded = np.full(DEPTH + segments * _SEGMENT, _END, np.uint8)
-        padded[DEPTH - 1 : DEPTH + size] = data
-        view = np.lib.stride_tricks.sliding_window_view(padded, DEPTH + _SEGMENT)[::_SEGMENT]
-        steps = np.ascontiguousarray(self.symbol[view].T)
-        width = self.follow.shape[1]
-        follow, chance = self.follow.ravel(), self.log_chance.ravel()
-        result = np.empty((_SEGMENT, segments), np.float32)
-        state = np.zeros(segments, np.int32)
-        for step, symbols in enumerate(steps):
-            if step >= DEPTH:
-                result[step - DEPTH] = chance[self.distribution[state] * width + symbols]
-            state = follow[state * width + symbols]
-        return result.T.ravel()[:size]
-
-
-    def rare_states(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Places of bytes that may follow a rare state, the numbers of these states, and the bytes."""
-        found = [(np.empty(0, np.int64),) * 3]
-        if self.rare:
-            packed = context_symbols(data).view(np.int64)
-            for length in range(1, DEPTH + 1):
-                context = packed >> 8 & (1 << 8 * length) - 1
-                state = context + (length << 48)
-                slot = state % FILTER_BITS
-                bit = self.rare_filter[slot >> 6] >> (slot & 63).astype(np.uint64) & np.uint64(1)
-                place = np.flatnonzero((bit > 0) & (context >> 8 * (length - 1) > 0))
-                found.append((place, state[place], packed[place] & 255))
-        place, state, symbol = (np.concatenate(column) for column in zip(*found, strict=True))
-        order = np.argsort(place, kind="stable")
-        return place[order], state[order], symbol[order]
-
-
-def diverging_states(counts: DataFrame) -> DataFrame:
-    """``state, symbol, total, unseen, chance``: every state with the bytes met after it.
-
-    ``state`` is the context with its length from bit 48 on, ``total`` how often it was met. A byte
-    never met after it has ``unseen`` times the chance that it has after the longest suffix.
+
+    @staticmethod
+    def _places(sequences: np.ndarray, size: int) -> Iterator[np.ndarray]:
+        for factor in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F):
+            yield sequences * np.uint64(factor) >> np.uint64(65 - size.bit_length())
+
+    @classmethod
+    def of(cls, sequences: np.ndarray, log_chances: np.ndarray) -> HeldSequences:
+        """The table of sequences given from the rarest to the most frequent."""
+        held = np.full(1 << PLACE_BITS, 2**64 - 1, np.uint64), np.zeros(1 << PLACE_BITS, np.float32)
+        out = np.arange(len(sequences))
+        for places in cls._places(sequences, 1 << PLACE_BITS):
+            out = out[held[0][places[out]] == 2**64 - 1]
+            held[0][places[out]], held[1][places[out]] = sequences[out], log_chances[out]
+            out = np.flatnonzero(held[0][places] != sequences)
+        return cls(*held)
+
+    def __call__(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 chance of each sequence, 0 if it is not held, and the positions of those not held."""
+        first, second = self._places(sequences, len(self.sequence))
+        found = np.where(self.sequence[first] == sequences, self.log_chance[first], np.float32(1))
+        missing = np.flatnonzero(found == 1)
+        other = second[missing]
+        found[missing] = np.where(self.sequence[other] == sequences[missing], self.log_chance[other], np.float32(1))
+        missing = missing[found[missing] == 1]
+        found[missing] = 0
+        return found, missing
+
+
+def grow_tree(counts: DataFrame) -> DataFrame:
+    """``length, context, symbol, n, own, unseen, chance``: every context with the bytes met after it.
+
+    ``chance`` is that of the byte after the longest suffix of the context that is a state; ``own``
+    tells whether that is the context itself. A byte never met after a state has ``unseen`` times
+    the chance that it has after the next shorter one.
     """
     spark = counts.sparkSession
     path = scratch_path(spark, "states")
@@ -225,73 +208,44 @@ def diverging_states(counts: DataFrame) -> DataFrame:
         level.select(
             "context",
             "symbol",
-            "total",
+            "n",
             own.alias("own"),
             unseen.alias("unseen"),
             F.when(own, smoothed).otherwise(F.col("shorter")).alias("chance"),
         ).write.parquet(f"{path}/length={length}")
-    state = F.col("context") + F.shiftleft(F.col("length").cast("long"), 48)
-    return spark.read.parquet(path).where("own").select(state.alias("state"), "symbol", "total", "unseen", "chance")
+    return spark.read.parquet(path)
 
 
-def grow_tree(counts: DataFrame) -> SuffixTree:
-    """The tree of the counted contexts."""
-    spark = counts.sparkSession
-    table = diverging_states(counts)
-    totals = table.groupBy("state").agg(F.max("total").alias("n"))
-    # A part of a context is met at least as often, so the parts of frequent states are frequent, too.
-    frequent = (F.col("state") == 0) | is_frequent(totals, HEAD_STATES, F.col("total"))
-    head = table.where(frequent).toArrow()
-    state, symbol, unseen, seen = (head[name].to_numpy() for name in ("state", "symbol", "unseen", "chance"))
-    own, first, which = np.unique(state, return_index=True, return_inverse=True)
-    unseen = unseen[first].astype(np.float32)
-
-    used = np.union1d(symbol, [_END])
-    code = np.full(256, len(used), np.int32)
-    code[used] = np.arange(len(used))
-    width = len(used) + 1  # the last column stands for each byte that never occurred
-    # To reach a state, the automaton passes through its parts.
-    parts = [np.zeros(1, np.int64)]
-    for length in range(1, DEPTH + 1):
-        contexts = own[own >> 48 == length] & (1 << 48) - 1
-        for size in range(1, length + 1):
-            for left_out in range(length - size + 1):
-                parts.append((contexts >> 8 * left_out & (1 << 8 * size) - 1) + (size << 48))
-    states = np.unique(np.concatenate(parts))
-    codes, bounds = states & (1 << 48) - 1, np.searchsorted(states >> 48, np.arange(DEPTH + 2))
-
-    follow = np.zeros((len(states), width), np.int32)
-    distribution = np.zeros(len(states), np.int32)
-    chance = np.full((len(own) + 1, width), 1 / 256, np.float32)
-    for length in range(DEPTH + 1):
-        level = slice(bounds[length], bounds[length + 1])
-        if length:
-            suffix = np.searchsorted(states, (codes[level] & (1 << 8 * (length - 1)) - 1) + (length - 1 << 48))
-            follow[level], distribution[level] = follow[suffix], distribution[suffix]
-        if length < DEPTH:
-            longer = np.arange(bounds[length + 1], bounds[length + 2])
-            before = np.searchsorted(states, (codes[longer] >> 8) + (length << 48))
-            follow[before, code[codes[longer] & 255]] = longer
-        new = np.flatnonzero(own >> 48 == length)
-        at = np.searchsorted(states, own[new])
-        chance[new + 1] = unseen[new, None] * chance[distribution[at]]
-        distribution[at] = new + 1
-        met = state >> 48 == length
-        chance[which[met] + 1, code[symbol[met]]] = seen[met]
-    tree = SuffixTree(code, follow, distribution, np.log10(chance, out=chance))
-
-    others = table.where(~frequent)
-    if others.isEmpty():
-        return tree
-    path = scratch_path(spark, "rare-states")
-    chances = F.map_from_entries(F.collect_list(F.struct("symbol", "chance")))
-    others.groupBy("state").agg(F.max("unseen").alias("unseen"), chances.alias("chances")).write.parquet(path)
-    slots = spark.read.parquet(path).select((F.col("state") % FILTER_BITS).alias("slot"))
-    slots = slots.groupBy(F.shiftright("slot", 6).alias("at"))
-    slots = slots.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
-    rare_filter = np.zeros((FILTER_BITS >> 6) + 1, np.uint64)
-    rare_filter[slots["at"].to_numpy()] = slots["bits"].to_numpy().view(np.uint64)
-    return replace(tree, rare=path, rare_filter=rare_filter)
+def frequent_sequences(tree: DataFrame) -> HeldSequences:
+    """The sequences that tasks hold."""
+    begins = F.expr("shiftright(context, 8 * (length - 1))") == _END
+    whole = tree.where((F.col("length") == DEPTH) | (F.col("length") > 0) & begins)  # no longer context exists
+    head = whole.where(is_frequent(whole, HEAD_SEQUENCES, F.col("n"))).select(
+        (F.shiftleft("context", 8) + F.col("symbol")).alias("sequence"),
+        F.log10("chance").cast("float").alias("log_chance"),
+        "n",
+    )
+    head = head.toArrow()
+    order = np.argsort(head["n"].to_numpy(), kind="stable")
+    return HeldSequences.of(head["sequence"].to_numpy()[order].view(np.uint64), head["log_chance"].to_numpy()[order])
+
+
+def sequence_chances(sequences: DataFrame, tree: DataFrame) -> DataFrame:
+    """``sequence, log_chance`` of each distinct ``sequence``, known or never met, by the longest states."""
+    lengths = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("length")
+    asked = sequences.select("sequence").distinct().select("sequence", lengths)
+    context = F.expr("shiftright(sequence, 8) & (shiftleft(1L, 8 * length) - 1)")
+    asked = asked.withColumns({"context": context, "symbol": F.col("sequence").bitwiseAND(F.lit(255))})
+    asked = asked.where((F.col("length") == 0) | (F.expr("shiftright(context, 8 * (length - 1))") > 0))
+    states = tree.where("own").groupBy("length", "context").agg(F.max("unseen").alias("unseen"))
+    met = tree.select("length", "context", "symbol", "chance")
+    # A byte met after a context was met after its suffixes, too: the longest such context counts,
+    # and all longer states pass on a part of its chance.
+    found = asked.join(met, ["length", "context", "symbol"], "left").join(states, ["length", "context"], "left")
+    longest = F.max_by("chance", F.when(F.col("chance").isNotNull(), F.col("length")))
+    passed_on = F.sum(F.when(F.col("chance").isNull(), F.log10("unseen")).otherwise(0.0))
+    chance = F.log10(F.coalesce(longest, F.lit(1 / 256))) + F.coalesce(passed_on, F.lit(0.0))
+    return found.groupBy("sequence").agg(chance.alias("log_chance"))
 
 
 def is_frequent(counts: DataFrame, most: int, n: Column) -> Column:
@@ -310,26 +264,6 @@ def is_frequent(counts: DataFrame, most: int, n: Column) -> Column:
     return magnitude(n) >= int(least)
 
 
-def rare_gains(scored: DataFrame, tree: SuffixTree) -> DataFrame:
-    """``row, token, gain``: what rare states add to the log10 probabilities of tokens' spellings."""
-    bytes_after = scored.select("row", F.inline("after_rare"))
-    seen = F.try_element_at("chances", F.col("symbol"))
-    return (
-        bytes_after.join(scored.sparkSession.read.parquet(tree.rare), "state")
-        .withColumn("seen", seen)
-        .groupBy("row", "token", "place")
-        .agg(
-            # A byte met after a state was met after its suffixes, too: the longest such state counts,
-            # and all longer ones pass on a part of its chance.
-            F.coalesce(F.log10(F.max_by("seen", F.when(F.col("seen").isNotNull(), F.col("state")))), F.max("spelled")).alias("known"),
-            F.sum(F.when(F.col("seen").isNull(), F.log10("unseen")).otherwise(0.0)).alias("passed_on"),
-            F.max("spelled").alias("before"),
-        )
-        .groupBy("row", "token")
-        .agg(F.sum(F.col("known") + F.col("passed_on") - F.col("before")).alias("gain"))
-    )
-
-
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 
@@ -339,6 +273,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     counts = corpus_counts(training)
     tree = grow_tree(counts)
+    held = frequent_sequences(tree)
     words = counts.where("kind = 0")
     distinct, occurrences = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     texts = counts.where("kind = 2").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -351,7 +286,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     end_chance = (texts + 1) / size
 
     word = pa.struct({"token": pa.int64(), "key": pa.int64(), "chance": pa.float64(), "spelled": pa.float64()})
-    after = pa.struct({"token": pa.int64(), "place": pa.int64(), "state": pa.int64(), "symbol": pa.int64(), "spelled": pa.float64()})
+    other = pa.struct({"token": pa.int64(), "sequence": pa.int64(), "times": pa.int64()})
 
     def lists(kind: pa.StructType, columns: list[pa.Array], bounds: np.ndarray) -> pa.Array:
         rows = pa.StructArray.from_arrays(columns, fields=list(kind))
@@ -363,7 +298,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             for group in text_groups(map(normalized, encoded(batch.column(1))), _GROUP_BYTES):
                 data = np.frombuffer(b"\n" + b"".join(group), np.uint8)
                 ends = np.flatnonzero((data[1:] == 32) | (data[1:] == _END))  # of all tokens
-                by_byte = tree.log_chances(data)
+                sequences = context_symbols(data)
+                by_byte, missing = held(sequences)
                 spelled = np.add.reduceat(by_byte, np.append(0, ends[:-1] + 1), dtype=np.float64)
                 is_end = data[1:][ends] == _END
                 hashes = np.zeros(len(ends), np.uint64)
@@ -371,8 +307,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 key = np.searchsorted(keys[:-1], hashes)
                 known = is_end | (keys[key] == hashes)
                 chance = np.where(is_end, end_chance, chances[key])
-                place, state, symbol = tree.rare_states(data)
-                token = np.searchsorted(ends, place)
+                pairs = np.stack([np.searchsorted(ends, missing), sequences[missing].view(np.int64)])
+                (token, sequence), times = np.unique(pairs, axis=1, return_counts=True)
                 settled = known.copy()
                 settled[token] = False
                 both = WORD_WEIGHT * chance + (1 - WORD_WEIGHT) * 10**spelled
@@ -385,7 +321,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     pa.array(chance[rest], mask=~known[rest]),
                     pa.array(spelled[rest]),
                 ]
-                after_columns = [pa.array(x) for x in (token, place, state, symbol, by_byte[place].astype(np.float64))]
+                other_columns = [pa.array(x) for x in (token, sequence, times)]
                 arrays = [
                     batch.column(0).slice(done, len(group)),
                     pa.array(past - first),
@@ -393,9 +329,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     pa.array(np.add.reduceat(np.where(known, np.log10(chance), 0), first)),
                     pa.array(np.add.reduceat(np.where(settled, np.log10(both), 0), first)),
                     lists(word, word_columns, np.searchsorted(rest, np.append(0, past))),
-                    lists(after, after_columns, np.searchsorted(token, np.append(0, past))),
+                    lists(other, other_columns, np.searchsorted(token, np.append(0, past))),
                 ]
-                names = ["doc_id", "n_tokens", "known", "base", "model", "rest", "after_rare"]
+                names = ["doc_id", "n_tokens", "known", "base", "model", "rest", "others"]
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
                 done += len(group)
 
@@ -404,17 +340,18 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         score,
         "doc_id long, n_tokens long, known long, base double, model double, "
         "rest array<struct<token: long, key: long, chance: double, spelled: double>>, "
-        "after_rare array<struct<token: long, place: long, state: long, symbol: long, spelled: double>>",
+        "others array<struct<token: long, sequence: long, times: long>>",
     )
     rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     scored = spark.read.parquet(path)
     rest = scored.select("row", F.inline("rest"))
-    if tree.rare:
-        rest = rest.join(rare_gains(scored, tree), ["row", "token"], "left")
-        rest = rest.withColumn("spelled", F.col("spelled") + F.coalesce("gain", F.lit(0.0))).drop("gain")
+    others = scored.select("row", F.inline("others"))
+    spelled = others.join(sequence_chances(others, tree), "sequence").groupBy("row", "token")
+    rest = rest.join(spelled.agg(F.sum(F.col("times") * F.col("log_chance")).alias("more")), ["row", "token"], "left")
+    rest = rest.withColumn("spelled", F.col("spelled") + F.coalesce("more", F.lit(0.0))).drop("more")
     found = rest.where("chance is null").join(words.select("key", "n"), "key", "left")
-    if tree.rare:  # frequent words already have their chance
-        found = found.unionByName(rest.where("chance is not null"), allowMissingColumns=True)
+    # Frequent words already have their chance.
+    found = found.unionByName(rest.where("chance is not null"), allowMissingColumns=True)
     from_count = (F.coalesce("n", F.lit(0)) + 1.0) / size
     met = F.log10(WORD_WEIGHT * F.coalesce("chance", from_count) + (1 - WORD_WEIGHT) * F.pow(F.lit(10.0), "spelled"))
     # Words never met share one count: each gets the part that its spelling has.
@@ -426,7 +363,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     )
     none = F.lit(0)
     return (
-        scored.drop("rest", "after_rare")
+        scored.drop("rest", "others")
         .join(rest, "row", "left")
         .select(
             "doc_id",

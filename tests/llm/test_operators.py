@@ -204,16 +204,25 @@ def test_packed_conversations_come_back(spark):
     assert chat.conversation_digests(given.limit(0)).count() == 0
 
 
+def chances(spark, training, texts):
+    """Log10 chance of the last byte of each text."""
+    tree = suffix_tree.grow_tree(suffix_tree.corpus_counts(training))
+    last = [int(suffix_tree.context_symbols(np.frombuffer(text, np.uint8))[-1]) for text in texts]
+    asked = spark.createDataFrame([(sequence,) for sequence in last], "sequence long")
+    found = {r.sequence: r.log_chance for r in suffix_tree.sequence_chances(asked, tree).collect()}
+    held, missing = suffix_tree.frequent_sequences(tree)(np.array(last, np.uint64))
+    for i in set(range(len(last))) - set(missing.tolist()):  # tasks hold the same chances
+        assert held[i] == pytest.approx(found[last[i]], rel=1e-5, abs=1e-6)
+    return [found[sequence] for sequence in last]
+
+
 def test_tree_gives_a_distribution_and_beats_word_frequencies(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     training = docs.where(id_remainder("doc_id", 7) != 2)
-    tree = suffix_tree.grow_tree(suffix_tree.corpus_counts(training))
-    for before in (b"\n", b"\nthe ", b"\nxq"):
-        nexts = [tree.log_chances(np.frombuffer(before + bytes([b]), np.uint8))[-1] for b in range(256)]
-        assert sum(10.0**x for x in nexts) == pytest.approx(1, abs=1e-3)
-    long = np.frombuffer(b"\n" + b"the water and " * 400, np.uint8)
-    whole = tree.log_chances(long)
-    assert whole[3000:3040] == pytest.approx(tree.log_chances(long[2990:3041])[-40:])
+    befores = (b"\n", b"\nthe ", b"\nxq")
+    nexts = chances(spark, training, [before + bytes([b]) for before in befores for b in range(256)])
+    for k in range(len(befores)):
+        assert sum(10.0**x for x in nexts[256 * k : 256 * (k + 1)]) == pytest.approx(1, abs=1e-3)
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held_out = id_remainder("doc_id", 7) == 2
     scored = suffix_tree.score_texts(docs.where(held_out), docs.where(~held_out))
@@ -222,6 +231,19 @@ def test_tree_gives_a_distribution_and_beats_word_frequencies(spark, data_dir):
     assert n > 20 and score > base
 
 
+def test_word_frequencies_equal_brute_force(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    training = docs.where(id_remainder("doc_id", 7) != 2)
+    split = lambda text: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
+    counts = Counter(token for r in training.collect() for token in split(r.text))
+    total, texts = counts.total(), {r.doc_id: r.text for r in docs.collect()}
+    for r in suffix_tree.score_texts(docs, training).collect():
+        tokens = split(texts[r.doc_id])
+        base = sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(t in counts for t in tokens), total)
+        assert r.base_score == pytest.approx(base)
+
+
 def test_chances_of_texts_add_up_to_one_at_most(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     texts = ["", *letters, *(a + b for a in letters for b in letters)]
@@ -233,16 +255,15 @@ def test_chances_of_texts_add_up_to_one_at_most(spark):
 def test_contexts_stay_states_when_the_corpus_grows(spark):
     more = [(i, words(20_000, i)) for i in range(2, 40)]
     training = spark.createDataFrame([(1, "quartz " * 30), *more], "doc_id long, text string")
-    tree = suffix_tree.grow_tree(suffix_tree.corpus_counts(training))
-    assert tree.log_chances(np.frombuffer(b"\n quartz", np.uint8))[-1] > math.log10(0.9)
+    assert chances(spark, training, [b"\n quartz"])[0] > math.log10(0.9)
 
 
-def test_states_found_by_a_join_score_like_those_held(spark, small, monkeypatch):
+def test_sequences_found_by_a_join_score_like_those_held(spark, small, monkeypatch):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     training = docs.where(id_remainder("doc_id", 7) != 2)
     held = {r.doc_id: r for r in suffix_tree.score_texts(docs, training).collect()}
-    monkeypatch.setattr(suffix_tree, "HEAD_STATES", 100)
-    assert suffix_tree.grow_tree(suffix_tree.corpus_counts(training)).rare
+    monkeypatch.setattr(suffix_tree, "HEAD_SEQUENCES", 5000)
+    monkeypatch.setattr(suffix_tree, "PLACE_BITS", 12)
     for r in suffix_tree.score_texts(docs, training).collect():
         assert r[:-1] == pytest.approx(held[r.doc_id][:-1])
         assert r.score == pytest.approx(held[r.doc_id].score, rel=1e-5)
