@@ -52,8 +52,9 @@ HEAD_WORDS = 1 << 18
 HEAD_SEQUENCES = 1 << 20
 PLACE_BITS = 22
 _END = ord("\n")
-_GROUP_BYTES = 1 << 22
-_HELD = 1 << 22
+_GROUP_BYTES = 1 << 20
+_PIECE_BYTES = 1 << 20
+_HELD = 1 << 21
 
 
 def normalized(text: bytes) -> bytes:
@@ -76,6 +77,13 @@ def context_symbols(data: np.ndarray) -> np.ndarray:
     return packed << np.uint64(8) | data[1:]
 
 
+def sequence_pieces(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """What ``context_symbols`` gives, in pieces of bounded size, each with its place in the whole."""
+    for at in range(0, len(data) - 1, _PIECE_BYTES):
+        begin = max(0, at - DEPTH + 1)
+        yield at, context_symbols(data[begin : at + _PIECE_BYTES + 1])[at - begin :]
+
+
 def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
@@ -116,10 +124,11 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for group in text_groups(map(normalized, encoded(batch.column(0))), _GROUP_BYTES):
                 words.add(hashed_words(group, SPACES)[0])
-                contexts.add(context_symbols(np.frombuffer(b"\n" + b"".join(group), np.uint8)))
+                for _, sequences in sequence_pieces(np.frombuffer(b"\n" + b"".join(group), np.uint8)):
+                    contexts.add(sequences)
+                    yield from contexts.take(_HELD)
                 texts.add(np.zeros(len(group), np.uint64))
                 yield from words.take(_HELD)
-                yield from contexts.take(_HELD)
         for counter in (words, contexts, texts):
             yield from counter.take(0)
 
@@ -298,8 +307,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             for group in text_groups(map(normalized, encoded(batch.column(1))), _GROUP_BYTES):
                 data = np.frombuffer(b"\n" + b"".join(group), np.uint8)
                 ends = np.flatnonzero((data[1:] == 32) | (data[1:] == _END))  # of all tokens
-                sequences = context_symbols(data)
-                by_byte, missing = held(sequences)
+                by_byte = np.empty(len(data) - 1, np.float32)
+                others = [np.empty((2, 0), np.int64)]
+                for at, sequences in sequence_pieces(data):
+                    by_byte[at : at + len(sequences)], missing = held(sequences)
+                    others.append(np.stack([np.searchsorted(ends, at + missing), sequences[missing].view(np.int64)]))
                 spelled = np.add.reduceat(by_byte, np.append(0, ends[:-1] + 1), dtype=np.float64)
                 is_end = data[1:][ends] == _END
                 hashes = np.zeros(len(ends), np.uint64)
@@ -307,8 +319,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 key = np.searchsorted(keys[:-1], hashes)
                 known = is_end | (keys[key] == hashes)
                 chance = np.where(is_end, end_chance, chances[key])
-                pairs = np.stack([np.searchsorted(ends, missing), sequences[missing].view(np.int64)])
-                (token, sequence), times = np.unique(pairs, axis=1, return_counts=True)
+                (token, sequence), times = np.unique(np.hstack(others), axis=1, return_counts=True)
                 settled = known.copy()
                 settled[token] = False
                 both = WORD_WEIGHT * chance + (1 - WORD_WEIGHT) * 10**spelled
