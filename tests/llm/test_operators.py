@@ -196,14 +196,36 @@ def test_packed_conversations_come_back(spark):
     assert Counter((r.conv_id, r.role, r.text) for r in found) == expected
     emitted = sorted((r.start, r.past) for r in packed if r.formatted is not None)
     assert emitted[0][0] == 0 and all(a[1] == b[0] for a, b in zip(emitted, emitted[1:]))
-    for r in packed:  # a turn attends to the turns before it, and follows them in position
-        assert r.position == sum(span.past - span.start for span in r.attends)
-        assert len(r.attends) == r.place - 1
-    digest = {r.conv_id: r for r in chat.conversation_digests(given).collect()}[77]
-    assert digest.turns_sha256 == hashlib.sha256(b"user\nsame\nuser\nsame\n").hexdigest()
+    starts = {(r.conv_id, r.place): r.start for r in packed}
+    nodes = {r.start: r for r in packed}
+    for r in packed:  # a turn attends to the turns before it and itself, and follows them in position
+        seen = {start for start, other in nodes.items() if start <= r.start < other.reach}
+        assert seen == {starts[r.conv_id, place] for place in range(1, r.place + 1)}
+        assert r.position == sum(nodes[start].past - start for start in seen - {r.start})
+    assert_digests_equal_plain_ones(given)
     assert chat.conversation_digests(given.limit(0)).count() == 0
 
 
+def assert_digests_equal_plain_ones(given):
+    turns = {}
+    for r in sorted(given.collect(), key=lambda r: (r.turn, r.role or "", r.text or "")):
+        turns.setdefault(r.conv_id, []).append((r.role or "", r.text or ""))
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    found = {r.conv_id: r for r in chat.conversation_digests(given).collect()}
+    assert found.keys() == turns.keys()
+    for c, own in turns.items():
+        learned = "".join(text for role, text in own if role == "assistant")
+        expected = (len(own), sha("".join(f"{role}\n{text}\n" for role, text in own)), len(learned), sha(learned))
+        assert found[c][1:5] == expected
+
+
+def test_very_long_conversations_are_packed(spark):
+    rows = [(c, t, "assistant" if t % 2 else "user", f"turn {t}") for c in (1, 2) for t in range(50_000 * c)]
+    rows += [(None, 0, "user", "turn 0"), (3, 0, "user", "turn 0"), (3, 1, "user", "é" * 3_000_000)]
+    columns = "conv_id long, turn long, role string, text string"
+    assert_digests_equal_plain_ones(spark.createDataFrame(rows, columns))
+
+
 def chances(spark, training, texts):
     """Log10 chance of the last byte of each text."""
     tree = suffix_tree.grow_tree(suffix_tree.corpus_counts(training))
