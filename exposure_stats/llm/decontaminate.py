@@ -9,13 +9,13 @@ lie; it is dropped if it would reach over either end of the text, and all its wo
 compared.
 
 Only windows travel to the tasks, in blocks of at most ``BLOCK_BYTES`` of benchmark text; a larger
-benchmark takes more passes over the documents, not more memory. Documents are never shuffled for
-one block; with several, the results of a document meet by its id.
+benchmark takes more passes over the documents, not more memory. Documents are never shuffled; with
+several blocks, what each finds in a document is stored and meets by the number of its row.
 
 Words are compared by 64-bit hashes. Null and empty texts have no words and match nothing, and
 neither do items without words. Items that share an id count as one; a null id reads as an empty
-one. Repeated documents are reported each with one block, and together with several. Other columns
-are ignored, whatever their names.
+one. Repeated documents and null ids are rows of their own. Other columns are ignored, whatever their
+names.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exposure_stats.llm.text import NOT_ALPHANUMERIC, counted, encoded, hashed_words, text_groups
+from exposure_stats.session import scratch_path
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -133,11 +134,15 @@ class PrefixIndex:
         return doc, first, chosen
 
 
-def _blocks(benchmark: DataFrame, window_words: int) -> Iterator[Windows]:
-    """The benchmark in parts of about ``BLOCK_BYTES``, dealt by a hash of the text."""
+def block_count(benchmark: DataFrame) -> int:
+    """Blocks of about ``BLOCK_BYTES`` that the benchmark makes."""
+    size = benchmark.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return -(-size // BLOCK_BYTES)
+
+
+def _blocks(benchmark: DataFrame, parts: int, window_words: int) -> Iterator[Windows]:
+    """The benchmark in parts, dealt by a hash of the text."""
     benchmark = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-size // BLOCK_BYTES)
     for part in range(parts):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).where("text is not null").collect()
         windows = Windows.of([row.item_id or "" for row in rows], [row.text.encode("utf-8", "surrogatepass") for row in rows], window_words)
@@ -165,9 +170,16 @@ def _frequencies(docs: DataFrame, windows: Windows) -> dict[int, int]:
     return {row.shingle % 2**64: row.n for row in rows.groupBy("shingle").agg(F.sum("n").alias("n")).collect()}
 
 
-def prefix_indexes(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> list[PrefixIndex]:
+def prefix_indexes(docs: DataFrame, benchmark: DataFrame, parts: int, window_words: int) -> Iterator[PrefixIndex]:
     """One index per block of the benchmark, ordered by what is rare in ``docs``."""
-    return [PrefixIndex(windows, _frequencies(docs, windows)) for windows in _blocks(benchmark, window_words)]
+    for windows in _blocks(benchmark, parts, window_words):
+        yield PrefixIndex(windows, _frequencies(docs, windows))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    path = scratch_path(rows.sparkSession, "documents")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def _find(docs: DataFrame, index: PrefixIndex | None) -> DataFrame:
@@ -203,17 +215,22 @@ def _find(docs: DataFrame, index: PrefixIndex | None) -> DataFrame:
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id``, ``n_words``, the ``spans`` of words hit and the ids of the ``items`` found."""
-    indexes = prefix_indexes(docs, benchmark, window_words)
-    if len(indexes) < 2:
-        return _find(docs, indexes[0] if indexes else None)
-    found = _find(docs, indexes[0])
-    for index in indexes[1:]:
-        found = found.unionAll(_find(docs, index))
-    return found.groupBy("doc_id").agg(
+    parts = block_count(benchmark)
+    if parts < 2:
+        return _find(docs, next(prefix_indexes(docs, benchmark, parts, window_words), None))
+    docs = _stored(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()))
+    texts = docs.select(F.col("row").alias("doc_id"), "text")
+    path = scratch_path(docs.sparkSession, "benchmark-windows")
+    _find(texts, None).write.parquet(path)
+    for index in prefix_indexes(docs, benchmark, parts, window_words):
+        _find(texts, index).where("size(items) > 0").write.mode("append").parquet(path)
+    found = docs.sparkSession.read.parquet(path).groupBy(F.col("doc_id").alias("row"))
+    found = found.agg(
         F.max("n_words").alias("n_words"),
         F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
     )
+    return docs.select("row", F.col("doc_id").cast("long")).join(found, "row").drop("row")
 
 
 def words_hit(spans: Column) -> Column:
@@ -242,7 +259,9 @@ def keep_clean(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
 
         return rows.mapInArrow(keep, docs.schema)
 
-    kept = docs
-    for index in prefix_indexes(docs, benchmark, window_words):
+    kept, parts = docs, block_count(benchmark)
+    for index in prefix_indexes(docs, benchmark, parts, window_words):
         kept = without(index, kept)
+        if parts > 1:  # else the tasks of the last pass would hold the windows of all blocks
+            kept = _stored(kept)
     return kept

@@ -48,12 +48,15 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float, rounds: int = 30)
 def fit_svm(x: np.ndarray, sign: np.ndarray, penalty: float = 1e-3, rounds: int = 50) -> np.ndarray:
     """Weights of a linear support vector machine (``sign`` is -1 or 1), squared hinge loss.
 
-    The last weight belongs to a constant feature. Solved in the span of the rows by Newton steps
-    on the active rows, which suits few rows with many features; classes weigh the same.
+    The last weight belongs to a constant feature. Solved by Newton steps on the active rows, in the
+    span of the rows or of the features, whichever are fewer; classes weigh the same.
     """
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)]).astype(np.float64)
-    gram = x @ x.T
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     cost = np.where(sign > 0, 0.5 / max(1, (sign > 0).sum()), 0.5 / max(1, (sign < 0).sum()))
+    if len(x) > x.shape[1]:
+        return _fit_by_features(x, sign, cost, penalty, rounds)
+    x = x.astype(np.float64)
+    gram = x @ x.T
     part, active = np.zeros(len(x)), np.ones(len(x), bool)
     for _ in range(rounds):
         part = np.zeros(len(x))
@@ -64,3 +67,21 @@ def fit_svm(x: np.ndarray, sign: np.ndarray, penalty: float = 1e-3, rounds: int
             break
         active = now
     return part @ x
+
+
+def _fit_by_features(x: np.ndarray, sign: np.ndarray, cost: np.ndarray, penalty: float, rounds: int) -> np.ndarray:
+    weights, active = np.zeros(x.shape[1]), np.ones(len(x), bool)
+    for _ in range(rounds):
+        curve, pull = penalty * np.eye(x.shape[1]), np.zeros(x.shape[1])
+        for at in range(0, len(x), 1024):  # the rows may be many, so never copied all at once
+            part = slice(at, at + 1024)
+            some = x[part][active[part]].astype(np.float64)
+            weighted = some.T * cost[part][active[part]]
+            curve += weighted @ some
+            pull += weighted @ sign[part][active[part]]
+        weights = np.linalg.solve(curve, pull)
+        now = sign * (x @ weights) < 1
+        if np.array_equal(now, active) or not now.any():
+            break
+        active = now
+    return weights

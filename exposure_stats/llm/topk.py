@@ -12,9 +12,9 @@ work, only the best ``k`` of each leave it, and Spark merges them. Equal vectors
 spread over blocks by id.
 
 Vectors that are null or hold null or non-finite components take no part. Vectors of different
-lengths are compared as if the shorter one ended in zeros. Scaled components are limited to
-``LARGEST`` in magnitude, so that scores fit a long. Ties go to the smaller id. A query without
-any candidate has no rows. Other columns are ignored, whatever their names.
+lengths are compared as if the shorter one ended in zeros. Scores are exact whatever the size of
+the components; one that does not fit a long ends the job with an error. Ties go to the smaller id.
+A query without any candidate has no rows. Other columns are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ SCALE = 256
 VECTOR_BLOCK = 1024
 QUERY_BLOCK = 2048
 LEVELS = 8
-LARGEST = 2**24
 #: A search goes on to the next level while more possible members than this are left per query.
 FEW = 32
 _PAIRS_AT_ONCE = 1 << 16
@@ -41,8 +40,8 @@ def scaled(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
     def whole(x: Column) -> Column:
-        limited = F.greatest(F.lit(-float(LARGEST)), F.least(F.lit(float(LARGEST)), x * scale))
-        return F.floor(limited).cast("int")
+        too_large = F.raise_error(F.lit("a vector component is too large for scores that fit a long"))
+        return F.when(F.abs(x * scale) < 2.0**62, F.floor(x * scale)).otherwise(too_large)
 
     vector = F.col("embedding").cast("array<double>")
     kept = vectors.where(vector.isNotNull() & F.forall(vector, usable))
@@ -65,6 +64,7 @@ class ImpactIndex:
     def __init__(self, vectors: np.ndarray) -> None:
         self.vectors = vectors
         size = np.abs(vectors)
+        self.norms = np.sqrt((vectors.astype(np.float64) ** 2).sum(axis=1))
         # Levels hold about equally many postings each.
         edges = np.quantile(size, np.linspace(0, 1, LEVELS + 1)[1:-1]) if size.size else []
         level = LEVELS - 1 - np.searchsorted(edges, size, "left")
@@ -90,8 +90,8 @@ class ImpactIndex:
                 scores[rows] += values[:, None] * by_dimension[dimension]
             if level < LEVELS // 2 and level < LEVELS - 1:
                 continue  # bounds are too wide to prove anything yet
-            # Rounding of the sums is far below the half added here.
-            reach = self.missing[level][:, None] * norms + 0.5
+            # Rounding of the sums is far below what is added here.
+            reach = (self.missing[level] + 2.0**-40 * self.norms)[:, None] * norms + 0.5
             sure = np.partition(scores - reach, len(scores) - k, axis=0)[len(scores) - k]
             member = scores + reach >= sure
             if level == LEVELS - 1 or member.sum() <= FEW * len(queries):
@@ -99,6 +99,13 @@ class ImpactIndex:
         raise AssertionError("the last level always returns")
 
 
+def exact_scores(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Inner products row by row; raises where one does not fit a long."""
+    if np.abs(np.einsum("ij,ij->i", vectors.astype(np.float64), queries)).max(initial=0) >= 2.0**63:
+        raise OverflowError("a score does not fit a long; use a smaller scale")
+    return np.einsum("ij,ij->i", vectors, queries)  # partial sums may wrap around, the whole does not
+
+
 def best_of_block(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The best ``k`` vectors of a block for every query of another."""
     found = [np.empty((3, 0), np.int64)]
@@ -111,7 +118,7 @@ def best_of_block(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         row, query = ImpactIndex(rows).possible(asked, k + 1)
         score = np.concatenate(
             [
-                np.einsum("ij,ij->i", rows[row[at : at + _PAIRS_AT_ONCE]], asked[query[at : at + _PAIRS_AT_ONCE]])
+                exact_scores(rows[row[at : at + _PAIRS_AT_ONCE]], asked[query[at : at + _PAIRS_AT_ONCE]])
                 for at in range(0, len(row), _PAIRS_AT_ONCE)
             ]
         )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from exposure_stats.llm import chat, decontaminate, languages, licenses, mixing, quality, simhash
+from exposure_stats.llm import chat, decontaminate, languages, licenses, linear, mixing, quality, simhash
 from exposure_stats.llm import suffix_tree, token_counts, topk
 from exposure_stats.llm.linear import id_remainder
 
@@ -97,6 +97,33 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_large_components_score_exactly(spark):
+    rows = [(1, [1.0]), (2, [70000.0]), (3, [90000.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = topk.top_k(vectors, vectors.where("vec_id = 3"), 5).collect()
+    assert sorted(map(tuple, found)) == [(3, 1, 2, 90000 * 70000 * 65536), (3, 2, 1, 90000 * 65536)]
+    beyond = spark.createDataFrame([(1, [1e9]), (2, [1e9])], vectors.schema)
+    with pytest.raises(Exception, match="does not fit a long"):
+        topk.top_k(beyond, beyond).collect()
+
+
+def test_repeated_documents_stay_apart_with_any_benchmark(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, words(12, 1)), (1, words(12, 1)), (None, "a"), (None, "b")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("x", words(12, 1)), ("y", words(30, 2))], "item_id string, text string")
+    for block_bytes in (decontaminate.BLOCK_BYTES, 100):
+        monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
+        found = decontaminate.contamination(docs, benchmark).collect()
+        assert Counter((r.doc_id, r.n_words, *r["items"]) for r in found) == {(1, 12, "x"): 2, (None, 1): 2}
+
+
+def test_support_vectors_are_the_same_by_rows_and_by_features():
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(90, 30))
+    sign = np.where(x[:, 0] + draw.normal(size=90) > 0, 1, -1)
+    wide = np.hstack([x, np.zeros((90, 70))])  # more features than rows, without new information
+    assert linear.fit_svm(x, sign) == pytest.approx(np.delete(linear.fit_svm(wide, sign), range(30, 100)), abs=1e-6)
+
+
 def test_contamination_equals_brute_force(spark, monkeypatch):
     items = {str(i): words(n, 100 + i) for i, n in enumerate([1, 2, 3, 9, 10, 11, 25])}
     texts = [words(n, 200 + n) for n in range(0, 400, 13)] + [f"a, {items['6']}!", items["4"][:-1]]
