@@ -3,12 +3,12 @@
 A document's score is a weighted sum of measures of its writing: which kinds of characters follow
 each other, how varied its words are, how often lines repeat, how long words are. The weights are
 learned from pairs of one good and one bad document: the chance that the good one is preferred is
-the logistic function of the difference of their scores. The score below which as large a share
-of documents lies as was labelled bad becomes the threshold, and scores are mapped to 0 to 1 with
-the threshold at ``ACCEPTED``.
+the logistic function of the difference of their scores. All labelled documents are then scored:
+the score below which as large a share of them lies as was labelled bad becomes the threshold, and
+scores are mapped to 0 to 1 with the threshold at ``ACCEPTED``.
 
-At most ``LABELLED_ROWS`` labelled documents are used, chosen by a hash of their id; texts are
-read whole. Null and empty texts get a score like any other. Without both kinds of labels nothing
+The weights are fitted on at most ``LABELLED_ROWS`` documents of each label, chosen by a hash of
+their id; texts are read whole. Null and empty texts get a score like any other. Without both kinds of labels nothing
 can be learned and every document scores ``ACCEPTED``. Other columns are ignored, whatever their
 names; repeated rows are scored alike.
 """
@@ -26,11 +26,14 @@ from pyspark.sql import functions as F
 
 from exposure_stats.llm.linear import fit_logistic, sample_ids
 from exposure_stats.llm.text import LOWER_ASCII, encoded
+from exposure_stats.session import scratch_path
 
 #: Labelled documents that the model is fitted on, at most, of each label.
 LABELLED_ROWS = 2000
 #: Preference pairs drawn from them.
 PAIRS = 10_000
+#: One over the share of labelled documents by which the threshold's rank may be off.
+RANK_ACCURACY = 100_000
 #: Scores from here on count as good.
 ACCEPTED = 0.7
 
@@ -115,14 +118,28 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLE
     first = draw.integers(0, 2, PAIRS)
     difference = (x[preferred] - x[other]) * np.where(first, 1, -1).astype(np.float32)[:, None]
     weights = fit_logistic(difference, first, penalty=1e-5)
-    scores = x @ weights
-    # Labels are sampled separately, so each row counts for the share of its label in all labels.
-    count = np.where(labels_found == 1, shares[1] / len(good), shares[0] / len(bad))
-    order = np.argsort(scores, kind="stable")
-    passed = np.cumsum(count[order]) / count.sum()
-    cut = int(np.searchsorted(passed, shares[0] / (shares[0] + shares[1]) - 1e-9))
-    threshold = scores[order[cut : cut + 2]].mean()
-    return QualityModel(weights, float(threshold), float(max(scores.std() / 4, 1e-9)))
+    threshold = _threshold(docs, labels, weights)
+    return QualityModel(weights, threshold, float(max((x @ weights).std() / 4, 1e-9)))
+
+
+def _threshold(docs: DataFrame, labels: DataFrame, weights: np.ndarray) -> float:
+    """The score that as large a share of all labelled documents stays below as is labelled bad."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = pa.array([float(measures(text) @ weights) for text in encoded(batch.column(1))], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores], names=["doc_id", "score"])
+
+    spark = docs.sparkSession
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    path = scratch_path(spark, "labelled-scores")
+    # Only ids and scores are joined with the labels, never texts.
+    rows.mapInArrow(weigh, "doc_id long, score double").join(labels, "doc_id").write.parquet(path)
+    scores = spark.read.schema("score double, label int").parquet(path)
+    share = scores.agg(F.avg(1 - F.col("label"))).first()[0]
+    last = scores.agg(F.percentile_approx("score", float(share), RANK_ACCURACY)).first()[0]
+    following = scores.where(F.col("score") > last).agg(F.min("score")).first()[0]
+    return last if following is None else (last + following) / 2
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

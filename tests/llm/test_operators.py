@@ -364,3 +364,36 @@ def test_licence_texts_that_do_not_name_themselves(spark):
     expected = [(3, bsd, "BSD"), (8, mit, "MIT"), (12, "Released under the MIT License.", "MIT"), (15, isc, "ISC")]
     assert sorted((r.place, r.paragraph, r.family) for r in found) == expected
     assert all(r.confirmed for r in found)
+
+
+def test_licences_of_no_known_family(spark):
+    model, limit = licenses.fit(spark.createDataFrame([], "doc_id long, text string"))
+    # Neither the licences nor the sentences occur in the training examples; all are made up for the test.
+    others = ["GNU Free Documentation License", "He studied at MIT.", "Er kam mit der Bahn.", "The Apache Software of the town failed."]
+    others += [f"Covered by the {name}." for name in ("Zope Public License", "Beerware license", "Sleepycat License", "Vovida licence")]
+    named = {name: family for family, names in licenses.FAMILIES.items() for name in names}
+    rows = [("unknown", text) for text in others] + [(family, f"Covered by the {name}.") for name, family in named.items()]
+    rows += [("MIT", 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO')]
+    rows = spark.createDataFrame(rows, "truth string, paragraph string").withColumn("terms", licenses.terms(F.col("paragraph")))
+    found = [(r.truth, r.family if r.probability > limit else "unknown") for r in licenses.classified(rows, model).collect()]
+    reported = [(truth, family) for truth, family in found if family != "unknown"]
+    licensed = [(truth, family) for truth, family in found if truth != "unknown"]
+    assert sum(a == b for a, b in reported) / len(reported) >= 0.95  # precision
+    assert sum(a == b for a, b in licensed) / len(licensed) >= 0.95  # recall
+    assert all(family == "unknown" for truth, family in found if truth == "unknown")
+
+
+def test_every_licence_sentence_holds_a_term_it_is_found_by(spark):
+    texts = [(text,) for texts in licenses.WORDINGS.values() for text in texts]
+    rows = spark.createDataFrame(texts, "text string")
+    assert rows.where(~F.col("text").rlike(licenses.telling_words())).count() == 0
+
+
+def test_quality_threshold_covers_all_labelled_documents(spark):
+    good, bad = "The river runs past the old mill. People meet there on Sundays.", "$$$ ### CLICK %% 777 $$$"
+    docs = [(i, (good if i % 4 else bad) + f" {words(5, i)}") for i in range(400)]
+    docs = spark.createDataFrame([*docs, (None, good), (500, None)], "doc_id long, text string")
+    labels = docs.where("doc_id < 400").selectExpr("doc_id", "int(doc_id % 4 > 0) as quality")
+    model = quality.fit_quality(docs, labels, labelled_rows=20)
+    scores = quality.score_quality(docs, model).where("doc_id < 400").collect()
+    assert sum(r.score < quality.ACCEPTED for r in scores) == 100
