@@ -30,6 +30,8 @@ from exposure_stats.plans import audits as A
 from exposure_stats.plans import curation as C
 from exposure_stats.plans import estimators as ES
 from exposure_stats.plans import recalibration as RC
+from exposure_stats.plans import towns as TW
+from exposure_stats.plans import trends as TR
 from exposure_stats.session import scratch_path
 from exposure_stats.sources import csv as CSV
 from exposure_stats.sources.tables import load_tables, table_path
@@ -255,6 +257,23 @@ def mean_change_since_2004(spark: SparkSession, folder: str) -> DataFrame:
     return ES.mean_change_since_2004(t.readings, t.populations, _floors(t), t.floor_2004)
 
 
+def town_radon_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical building level and share of buildings above 300 Bq/m3 for every town, measured or not."""
+    t = load_tables(spark, folder)
+    return TW.town_radon_map(t.readings, t.populations, _floors(t))
+
+
+def publishable_town_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Town means in which every row covers at least five measured buildings."""
+    t = load_tables(spark, folder)
+    return TW.publishable_town_means(t.readings, t.populations, _floors(t))
+
+
+def same_building_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly radon index from buildings measured in several years; 2003 is 1."""
+    return TR.same_building_trend(_corrected(spark, folder))
+
+
 def recalibrate_floor_correction(spark: SparkSession, folder: str) -> DataFrame:
     """The floor coefficient estimated anew, and what it does to the national mean."""
     t = load_tables(spark, folder)
