@@ -52,8 +52,17 @@ def test_publishable_means(spark, tables, monkeypatch, codes, least):
         assert mean == pytest.approx(national_mean(*tables).first().national_mean, rel=1e-12)
 
 
-def test_leftover_towns_join_the_smallest_lone_town():
-    assert pooled([(1, 9), (2, 7), (3, 7), (4, 2)], 5) == {(1,), (2, 4), (3,)}
+def test_leftover_towns_join_the_smallest_lone_town(spark, tables):
+    readings, populations, floors = tables
+    counts = building_means(*tables).where("town_id is not null").groupBy("town_id").count().orderBy("count", "town_id")
+    towns = [tuple(row) for row in counts.collect()]
+    least = towns[0][1] + 1
+    # One small town alone cannot fill an area.
+    few = [towns[0], *[town for town in towns if town[1] >= least]]
+    kept = readings.where(F.col("town_id").isin([town for town, _ in few]))
+    rows = TW.publishable_town_means(kept, populations, floors, least=least).collect()
+    assert {tuple(row.town_ids) for row in rows} == pooled(few, least)
+    assert max(len(row.town_ids) for row in rows) == 2
 
 
 def likelihood(y: dict[int, list[float]], m: float, v: float, w: float) -> float:
