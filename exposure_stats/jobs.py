@@ -30,6 +30,8 @@ from exposure_stats.plans import audits as A
 from exposure_stats.plans import curation as C
 from exposure_stats.plans import estimators as ES
 from exposure_stats.plans import recalibration as RC
+from exposure_stats.plans import screening as SC
+from exposure_stats.plans import sensitivity as SE
 from exposure_stats.plans import towns as TW
 from exposure_stats.plans import trends as TR
 from exposure_stats.session import scratch_path
@@ -274,6 +276,24 @@ def same_building_trend(spark: SparkSession, folder: str) -> DataFrame:
     return TR.same_building_trend(_corrected(spark, folder))
 
 
+def rule_effects_on_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """The national mean without each eligibility rule in turn."""
+    t = load_tables(spark, folder)
+    return SE.rule_effects_on_mean(t.readings, t.populations, _floors(t))
+
+
+def building_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each building moves the national mean, to find readings worth checking again."""
+    t = load_tables(spark, folder)
+    return SE.building_influence(t.readings, t.populations, _floors(t))
+
+
+def living_floor_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Living-floor levels to expect in buildings measured in cellars or unused rooms."""
+    t = load_tables(spark, folder)
+    return SC.living_floor_estimates(t.readings, t.populations, _floors(t))
+
+
 def recalibrate_floor_correction(spark: SparkSession, folder: str) -> DataFrame:
     """The floor coefficient estimated anew, and what it does to the national mean."""
     t = load_tables(spark, folder)

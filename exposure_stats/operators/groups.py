@@ -111,8 +111,8 @@ def building_values(
     Ordinary readings of remediated buildings are removed here. ``statistic`` is the value
     representing a building: ``mean`` or ``max`` of corrected readings, ``geomean``
     (``10^mean(log10)``, needs groups built with ``log_values=True``), or ``above``: 1.0 when
-    the mean exceeds ``level``, else 0.0. ``building_value`` is null when ``n`` is 0; ``bad``
-    marks groups with an eligible reading lacking a mean floor.
+    the mean exceeds ``level``, else 0.0. ``building_value`` is null when ``n`` is 0; ``highest``
+    is the largest of the readings' values; ``bad`` marks groups with an eligible reading lacking a mean floor.
     """
     if statistic not in STATISTICS:
         raise ValueError(f"statistic must be one of {STATISTICS}")
@@ -135,6 +135,7 @@ def building_values(
         *passthrough,
         n.cast("long").alias("n"),
         F.when(n > 0, value).cast("double").alias("building_value"),
+        top.cast("double").alias("highest"),
         (bad > 0).alias("bad"),
     )
 
