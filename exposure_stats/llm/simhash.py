@@ -25,7 +25,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure_stats.llm.text import LOWER_ASCII, encoded
@@ -58,20 +58,25 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and the ``bits`` of its fingerprint (a long) for every document."""
+    """``doc_id``, a ``text_hash`` and the ``bits`` of its fingerprint (both long) for every document."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [fingerprint(text, shingle_words) for text in encoded(batch.column(1))]
+            bits = [fingerprint(text, shingle_words) for text in encoded(batch.column(2))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(bits, pa.int64())], names=["doc_id", "bits"]
+                [batch.column(0), batch.column(1), pa.array(bits, pa.int64())], names=["doc_id", "text_hash", "bits"]
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        compute, "doc_id long, bits long"
+    return docs.select(*_row_key(docs), F.col("text").cast("string")).mapInArrow(
+        compute, "doc_id long, text_hash long, bits long"
     )
 
 
+def _row_key(docs: DataFrame) -> list[Column]:
+    """Id and hash of the text: rows equal in both are copies, even where ids are null or used twice."""
+    return [docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"].cast("string")).alias("text_hash")]
+
+
 def gray_rank(bits: np.ndarray) -> np.ndarray:
     """Position of each pattern in the Gray code sequence."""
     rank = bits.copy()
@@ -254,25 +259,53 @@ def connected(links: DataFrame) -> DataFrame:
     return edges
 
 
+def _with_roots(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` fingerprints with the ``root`` that all linked ones share."""
+    roots = connected(close_links(distinct, max_bits)).withColumnRenamed("node", "bits")
+    return distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+
+
+def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    path = scratch_path(docs.sparkSession, "fingerprints")
+    fingerprints(docs, shingle_words).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id``, its ``bits`` and ``component_id``, the smallest id linked to it over any chain."""
-    spark = docs.sparkSession
-    path = scratch_path(spark, "fingerprints")
-    fingerprints(docs, shingle_words).write.parquet(path)
-    prints = spark.read.parquet(path)
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    roots = connected(close_links(distinct, max_bits)).withColumnRenamed("node", "bits")
-    members = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    prints = _stored_fingerprints(docs, shingle_words)
+    members = _with_roots(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), max_bits)
     smallest = members.groupBy("root").agg(F.min("first").alias("component_id"))
     components = members.join(smallest, "root").select("bits", "component_id")
     return prints.join(components, "bits").select("doc_id", "bits", "component_id")
 
 
 def keep_first_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents whose id is the smallest of their component, all columns unchanged.
+    """One document of every component, that with the smallest id, all columns unchanged.
 
-    Rows with a null id have no duplicates that could be named, so they stay.
+    Null ids come last. Of rows that repeat both id and text one stays; an id used for different
+    texts is decided for each text.
     """
-    found = near_duplicates(docs.where("doc_id is not null"), shingle_words, max_bits)
-    later = found.where("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    spark = docs.sparkSession
+    prints = _stored_fingerprints(docs, shingle_words)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+    members = _with_roots(prints.groupBy("bits").agg(first.alias("first")), max_bits)
+    chosen = members.groupBy("root").agg(F.min("first").alias("chosen"))
+    found = prints.join(members.join(chosen, "root").select("bits", "chosen"), "bits")
+    stays = F.col("doc_id").eqNullSafe(F.col("chosen.doc_id")) & (F.col("text_hash") == F.col("chosen.text_hash"))
+    rows = found.groupBy("doc_id", "text_hash").agg(F.bool_or(stays).alias("stays"), F.count(F.lit(1)).alias("copies"))
+    path = scratch_path(spark, "repeated-documents")
+    rows.where("not stays or copies > 1").write.parquet(path)
+    rows = spark.read.schema("doc_id long, text_hash long, stays boolean, copies long").parquet(path)
+
+    def same(other: DataFrame) -> Column:
+        doc_id, text_hash = _row_key(docs)
+        return doc_id.eqNullSafe(other["doc_id"]) & (text_hash == other["text_hash"])
+
+    kept = docs.join(rows, same(rows), "left_anti")
+    repeated = rows.where("stays")
+    if repeated.isEmpty():
+        return kept
+    # Columns travel in a struct, so their names cannot clash with the key's.
+    copies = docs.join(repeated, same(repeated), "left_semi").select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *_row_key(docs))
+    return kept.unionAll(copies.dropDuplicates(["doc_id", "text_hash"]).select("row.*"))
