@@ -136,7 +136,8 @@ def _threshold(docs: DataFrame, labels: DataFrame, weights: np.ndarray) -> float
     # Only ids and scores are joined with the labels, never texts.
     rows.mapInArrow(weigh, "doc_id long, score double").join(labels, "doc_id").write.parquet(path)
     scores = spark.read.schema("score double, label int").parquet(path)
-    share = scores.agg(F.avg(1 - F.col("label"))).first()[0]
+    # Half a document less than were labelled bad, so that rounding never reaches the next rank.
+    share = scores.agg((F.sum(1 - F.col("label")) - 0.5) / F.count(F.lit(1))).first()[0]
     last = scores.agg(F.percentile_approx("score", float(share), RANK_ACCURACY)).first()[0]
     following = scores.where(F.col("score") > last).agg(F.min("score")).first()[0]
     return last if following is None else (last + following) / 2
