@@ -3,7 +3,7 @@
 A logistic regression on single words and word pairs tells licence families apart. It is trained
 on notices built from the families' names, on the wording of licence texts, which need not name
 themselves, and on paragraphs that belong to no family: notices of other licences, mentions of the
-same names without a licence, and paragraphs of the corpus with such words. A part of all these is
+same names without a licence, and all paragraphs of the corpus with such words. A part of all these is
 kept out of the training. A family is only reported when its probability reaches a limit that
 hardly any paragraph of that part reaches wrongly; below it the class is unknown. A prediction
 counts as confirmed when enough of the words that identify the family's notice are in the
@@ -21,7 +21,7 @@ from __future__ import annotations
 import re
 from itertools import product
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -31,9 +31,10 @@ from pyspark.sql import functions as F
 from exposure_stats.session import checkpoint_dir
 
 UNKNOWN = "unknown"
-#: Paragraphs of the corpus that are learned as having no licence, at most.
-CORPUS_PARAGRAPHS = 2000
-#: Share of paragraphs of no family that may reach the limit when it is calibrated.
+#: Built examples that all learned paragraphs of the corpus together weigh as much as, at most. Without
+#: it, the licence families would vanish beside a large corpus.
+CORPUS_WEIGHT = 1000
+#: Share of paragraphs of no family, built ones and those of the corpus each, that may reach the limit.
 FALSE_SHARE = 0.001
 #: Share of a family's identifying words that confirms a prediction.
 CONFIRMED = 0.6
@@ -267,39 +268,54 @@ def licence_names() -> str:
 
 
 def fit(docs: DataFrame) -> tuple[PipelineModel, float]:
-    """The classifier and the probability from which a family is believed."""
+    """The classifier and the probability from which a family is believed.
+
+    All paragraphs of ``docs`` that use words of licences without naming one take part, half of them in
+    the training and half in the limit. Equal ones, as the classifier sees them, are counted together.
+    """
     spark = docs.sparkSession
-    others = paragraphs(docs.where(~F.col("text").rlike(licence_wording())), telling_words())
-    others = others.where(~F.col("paragraph").rlike(licence_names()))
-    order = F.xxhash64("doc_id", "place")
-    others = others.select("paragraph", order.alias("order")).orderBy("order", "paragraph").limit(CORPUS_PARAGRAPHS)
-    others = others.select(F.lit(UNKNOWN).alias("family"), "paragraph", (F.pmod("order", F.lit(2)) == 1).alias("kept_out"))
     checkpoint_dir(spark)
-    known = examples(spark).unionByName(others)
-    known = known.coalesce(1).withColumn("terms", terms(F.col("paragraph"))).checkpoint()  # a few thousand rows
-    learned = known.where(~F.col("kept_out"))
+    built = examples(spark).withColumn("terms", terms(F.col("paragraph")))
     # Words of plain corpus text would be features without a meaning: the vocabulary is that of built examples.
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True)
-    vocabulary = vocabulary.fit(examples(spark).where("not kept_out").withColumn("terms", terms(F.col("paragraph"))))
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
-            vocabulary,
-            LogisticRegression(regParam=1e-3, elasticNetParam=0.2, maxIter=100),
-        ]
-    ).fit(learned)
-    wrong = classified(known.where(F.col("kept_out") & (F.col("family") == UNKNOWN)).drop("family"), model)
-    return model, wrong.agg(F.percentile("probability", F.lit(1 - FALSE_SHARE))).first()[0]
+    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(built.where("not kept_out"))
+    others = paragraphs(docs.where(~F.col("text").rlike(licence_wording())), telling_words())
+    others = others.where(~F.col("paragraph").rlike(licence_names())).select(
+        F.lit(UNKNOWN).alias("family"),
+        (F.pmod(F.xxhash64("doc_id", "place"), F.lit(2)) == 1).alias("kept_out"),
+        terms(F.col("paragraph")).alias("terms"),
+    )
+    kinds = ["family", "kept_out", "features"]
+    others = vocabulary.transform(others).groupBy(*kinds).agg(F.count("*").alias("paragraphs")).checkpoint()
+    total = others.where("not kept_out").agg(F.sum("paragraphs")).first()[0] or 1
+    built = vocabulary.transform(built).select(*kinds, F.lit(1).cast("long").alias("paragraphs"))
+    weight = F.col("paragraphs") * F.lit(min(1.0, CORPUS_WEIGHT / total))
+    learned = built.withColumn("weight", F.lit(1.0)).unionByName(others.withColumn("weight", weight)).where("not kept_out")
+    families = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(built)
+    regression = LogisticRegression(regParam=1e-3, elasticNetParam=0.2, maxIter=100, weightCol="weight")
+    model = PipelineModel([families, vocabulary, regression.fit(families.transform(learned))])
+
+    wrong = built.withColumn("built", F.lit(True)).unionByName(others.withColumn("built", F.lit(False)))
+    wrong = likeliest(wrong.where(F.col("kept_out") & (F.col("family") == UNKNOWN)).drop("family"), model)
+    # Near probabilities are counted together, so that a corpus of any size leaves a short list.
+    wrong = wrong.groupBy("built", F.floor(F.col("probability") * 10000)).agg(
+        F.max("probability").alias("probability"), F.sum("paragraphs").alias("paragraphs")
+    )
+    limits = wrong.groupBy("built").agg(F.percentile("probability", 1 - FALSE_SHARE, F.col("paragraphs")).alias("limit"))
+    return model, limits.agg(F.max("limit")).first()[0]
 
 
 def classified(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """``rows`` (with ``terms``) with the likeliest ``family`` that is not unknown and its ``probability``."""
+    return likeliest(model.stages[1].transform(rows), model).drop("features")
+
+
+def likeliest(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """As :func:`classified`, for rows that have their ``features`` already."""
     labels = model.stages[0].labels
-    scored = model.stages[2].transform(model.stages[1].transform(rows))
     named = [F.struct(vector_to_array("probability")[i].alias("p"), F.lit(x).alias("f")) for i, x in enumerate(labels) if x != UNKNOWN]
     best = F.array_max(F.array(*named))
     kept = [F.col(name) for name in rows.columns]
-    return scored.select(*kept, best["f"].alias("family"), best["p"].alias("probability"))
+    return model.stages[2].transform(rows).select(*kept, best["f"].alias("family"), best["p"].alias("probability"))
 
 
 def template_share(words: Column, family: Column) -> Column:

@@ -397,3 +397,11 @@ def test_quality_threshold_covers_all_labelled_documents(spark):
     model = quality.fit_quality(docs, labels, labelled_rows=20)
     scores = quality.score_quality(docs, model).where("doc_id < 400").collect()
     assert sum(r.score < quality.ACCEPTED for r in scores) == 100
+
+
+def test_every_paragraph_of_the_corpus_teaches_what_is_no_licence(spark):
+    # Made up for the test: texts with words of a licence's name that speak of none, some thousands among others.
+    ids = spark.range(6000).withColumn("order", F.xxhash64("id", F.lit(1)))
+    text = F.when(F.col("order") > 0, "The Apache version 2.0 took off").otherwise("The public library is open")
+    docs = ids.select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert licenses.scan(docs).count() == 0
