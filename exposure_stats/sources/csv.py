@@ -8,6 +8,9 @@ the same). Writers keep text exactly: leading and trailing spaces are not trimme
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -185,18 +188,54 @@ def _write_text_sheet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_text_sheet(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a comma CSV written by the preparation steps, every cell as text, in written order."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    written = spark.read.schema(schema).options(
-        header=True,
+def _bytes(size: str) -> int:
+    """The number of bytes that a Spark setting such as ``128m`` means."""
+    number, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * " kmgt".index(unit or " ")
+
+
+def _as_pattern(url: str) -> str:
+    """A Hadoop path pattern that only the file of this URL matches."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(url)).replace(",", r"{\,}")
+
+
+def _read_in_order(spark: SparkSession, files: list[str], columns: list[str], sep: str = ",") -> DataFrame:
+    """Headed CSV files with every cell read as text, rows in order of ``files`` and their lines.
+
+    Spark's file scans read large files first. Here the parts of the files are read in their order, so
+    no row has to be moved to another task.
+    """
+    if not files:
+        return spark.createDataFrame([], _text_schema(columns))
+    lines = spark.sparkContext.newAPIHadoopFile(
+        ",".join(map(_as_pattern, files)),
+        "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+        "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.Text",
+        conf={
+            "mapreduce.input.fileinputformat.split.maxsize": str(
+                _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+            )
+        },
+    )
+    lines = lines.filter(lambda line: line[0] > 0).values()  # the header is the line at byte 0 of each file
+    return spark.read.schema(_text_schema(columns)).options(
+        sep=sep,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        maxColumns=len(columns),
-    ).csv(path)
+    ).csv(lines)
+
+
+def _text_schema(columns: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
+
+
+def read_text_sheet(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read a comma CSV written by the preparation steps, every cell as text, in written order."""
     # Files are numbered in written order; beyond 99,999 their names grow longer.
-    return _with_place(written).orderBy(F.length("_file"), *_PLACE).drop(*_PLACE)
+    files = sorted(spark.read.text(path).inputFiles(), key=lambda name: (len(name), name))
+    return _read_in_order(spark, files, columns)
 
 
 def prepare_measurements(spark: SparkSession, source: str | list[str], target: str) -> DataFrame:
@@ -206,8 +245,9 @@ def prepare_measurements(spark: SparkSession, source: str | list[str], target: s
     order of their names, and lines stay in their order within and over files. Returns the written
     file read back in the same order.
     """
-    sheet = _read_text_sheet(spark, source, ";")
-    filled = _with_place(sheet).where(~_blank(sheet.columns)).orderBy(*_PLACE)
+    scan = _read_text_sheet(spark, source, ";")
+    sheet = _read_in_order(spark, sorted(scan.inputFiles()), scan.columns, ";")
+    filled = sheet.where(~_blank(sheet.columns))
     _write_text_sheet(filled.select(*[F.col(f"`{c}`") for c in S.EXPORT_COLUMNS]), target)
     return read_text_sheet(spark, target, list(S.EXPORT_COLUMNS))
 

@@ -161,6 +161,16 @@ def test_prepared_register_keeps_input_order(spark, scratch, small_splits):
     assert len(glob.glob(f"{scratch}/prepared/part-*.csv")) > 1
 
 
+def test_preparing_a_register_moves_no_rows_between_tasks(spark, scratch, capsys):
+    # A made-up export whose file names hold characters that path patterns give a meaning.
+    for name, house in (("a, {1} [b] 50%25.csv", "1"), ("a, {2} *.csv", "2")):
+        _write(f"{scratch}/export/{name}", [";".join(S.EXPORT_COLUMNS), ";".join(["BE", house, *["v"] * 12])])
+    out = CSV.prepare_measurements(spark, f"{scratch}/export", f"{scratch}/prepared")
+    assert [r["ID_HAUS"] for r in out.collect()] == ["1", "2"]
+    out.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_population_sheets_larger_than_a_split(spark, scratch, small_splits):
     # Made-up sheets; the second has its columns in another order.
     preamble, notes = ["Titre,,", "x,,", ",,", "Etat,,", "Source,,"], ["Total,,", "Note,,", "---,,"]
