@@ -52,12 +52,16 @@ def superseded_measurements(readings: DataFrame) -> DataFrame:
 def attach_lookups(readings: DataFrame, populations: DataFrame) -> DataFrame:
     """Add never-null ``_town_known`` and ``_remediated`` flags to every raw row."""
     remediated = remediated_buildings(readings).withColumn("_remediated", F.lit(True))
+    flagged = readings.join(remediated, "building_id", "left")
+    flagged = flagged.withColumn("_remediated", F.coalesce(F.col("_remediated"), F.lit(False)))
+    return attach_known_towns(flagged, populations)
+
+
+def attach_known_towns(readings: DataFrame, populations: DataFrame) -> DataFrame:
+    """Add a never-null ``_town_known`` flag to every row."""
     towns = known_town_ids(populations).withColumn("_town_known", F.lit(True))
-    return (
-        readings.join(remediated, "building_id", "left")
-        .join(towns, "town_id", "left")
-        .withColumn("_remediated", F.coalesce(F.col("_remediated"), F.lit(False)))
-        .withColumn("_town_known", F.coalesce(F.col("_town_known"), F.lit(False)))
+    return readings.join(towns, "town_id", "left").withColumn(
+        "_town_known", F.coalesce(F.col("_town_known"), F.lit(False))
     )
 
 
