@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposure_stats.functions import rules as R
@@ -23,48 +23,67 @@ def rule_effects_on_mean(readings: DataFrame, populations: DataFrame, floors: Da
 
     ``readings`` counts the rows that pass the rules in force. Readings that are null or NaN never
     count, so leaving out ``measured`` changes nothing. Unknown towns have no population, so leaving
-    out ``known_town`` only changes the count. All calculations share one scan: their sums stand side
-    by side in one (building, town) group. A counted reading without a mean floor fails the job.
+    out ``known_town`` only changes the count. All calculations share one scan: readings
+    are grouped by building, town and the one rule they fail, if any, so a group holds few sums however
+    many rules there are. A counted reading without a mean floor fails the job.
     """
     local = R.row_local_rules()
-    concentration = F.col("concentration")
-    usable = local.pop("measured") & ~F.coalesce(F.isnan(concentration), F.lit(False))
-    passing = {
-        left_out: usable & R.all_of(rule for name, rule in local.items() if name != left_out)
-        for left_out in (ALL_RULES, *local)
-    }
-    after, ordinary = R.is_after_remediation(), R.is_ordinary()
-    rows = attach_mean_floor(readings, floors).where(usable | after)
+    usable = local.pop("measured") & ~F.coalesce(F.isnan("concentration"), F.lit(False))
+    passing = (ALL_RULES, *local)
+    # The one rule a reading fails, by its place in ``passing``: 0 for none, null where several fail.
+    fails = sum((~rule).cast("int") for rule in local.values())
+    which = sum(F.when(~rule, at).otherwise(0) for at, rule in enumerate(local.values(), 1))
+    rows = attach_mean_floor(readings, floors).withColumn("failed", F.when(usable & (fails <= 1), which))
+    after, ordinary, counts = R.is_after_remediation(), R.is_ordinary(), F.col("failed").isNotNull()
     value, missing = corrected_value(), F.col("mean_floor").isNull()
     canton = F.coalesce(G.canton_code(F.col("canton")), F.lit(0))
-    groups = rows.groupBy(*G.BUILDING_KEYS).agg(
+    groups = rows.where(counts | after).groupBy(*G.BUILDING_KEYS, "failed").agg(
         F.bool_or(after).alias("has_after"),
         *[
             column
-            for name, ok in passing.items()
-            for kind, of_kind in (("ord", ordinary), ("oth", ~ordinary))
+            for kind, of_kind in (("ord", counts & ordinary), ("oth", counts & ~ordinary))
             for column in (
-                F.count_if(ok & of_kind).alias(f"n_{kind}_{name}"),
-                F.coalesce(F.sum(F.when(ok & of_kind, value)), F.lit(0.0)).alias(f"s_{kind}_{name}"),
-                F.min(F.when(ok & of_kind & missing, canton)).alias(f"bad_{kind}_{name}"),
+                F.count_if(of_kind).alias(f"n_{kind}"),
+                F.coalesce(F.sum(F.when(of_kind, value)), F.lit(0.0)).alias(f"s_{kind}"),
+                F.min(F.when(of_kind & missing, canton)).alias(f"bad_{kind}"),
             )
         ],
     )
 
-    def per_town(name: str, source: str, keep: Column) -> list[Column]:
-        n = F.col(f"n_oth_{source}") + F.when(keep, F.col(f"n_ord_{source}")).otherwise(0)
-        total = F.col(f"s_oth_{source}") + F.when(keep, F.col(f"s_ord_{source}")).otherwise(0.0)
-        bad = F.least(f"bad_oth_{source}", F.when(keep, F.col(f"bad_ord_{source}")))
+    # One order serves both windows: a building's groups lie together, and in them those of each town.
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    building = Window.partitionBy("building_id").orderBy("town_id", "failed").rowsBetween(*whole)
+    pair = Window.partitionBy(*G.BUILDING_KEYS)
+    groups = groups.withColumn("remediated", F.bool_or("has_after").over(building))
+
+    def per_building(name: str, at: int, keep: Column) -> list[Column]:
+        """Sums over the readings of a building in a town that fail no rule, or only the one left out."""
+        n = F.col("n_oth") + F.when(keep, F.col("n_ord")).otherwise(0)
+        total = F.col("s_oth") + F.when(keep, F.col("s_ord")).otherwise(0.0)
+        bad = F.least("bad_oth", F.when(keep, F.col("bad_ord")))
+        taken = F.col("failed").isin(0, at)
         return [
-            F.sum(n).alias(f"n_{name}"),
-            F.avg(F.try_divide(total, n)).alias(f"mean_{name}"),
-            F.min(bad).alias(f"bad_{name}"),
+            F.sum(F.when(taken, n)).over(pair).alias(f"n_{name}"),
+            F.sum(F.when(taken, total)).over(pair).alias(f"s_{name}"),
+            F.min(F.when(taken, bad)).over(pair).alias(f"bad_{name}"),
         ]
 
-    kept = ~F.col("remediated")
-    towns = G.with_remediation(groups).groupBy("town_id").agg(
-        *[column for name in passing for column in per_town(name, name, kept)],
-        *per_town("not_superseded", ALL_RULES, F.lit(True)),
+    buildings = groups.select(
+        "town_id",
+        F.row_number().over(pair.orderBy("failed")).alias("place"),
+        *[column for at, name in enumerate(passing) for column in per_building(name, at, ~F.col("remediated"))],
+        *per_building("not_superseded", 0, F.lit(True)),
+    )
+    towns = buildings.where("place = 1").groupBy("town_id").agg(
+        *[
+            column
+            for name in (*passing, "not_superseded")
+            for column in (
+                F.sum(f"n_{name}").alias(f"n_{name}"),
+                F.avg(F.try_divide(f"s_{name}", f"n_{name}")).alias(f"mean_{name}"),
+                F.min(f"bad_{name}").alias(f"bad_{name}"),
+            )
+        ]
     )
     towns = towns.join(populations.select("town_id", "population"), "town_id", "left")
     known = F.col("population").isNotNull()

@@ -188,3 +188,10 @@ def test_slopes_and_offsets_are_found_again():
     weights, found = SC.fit_levels(moments)
     assert weights == pytest.approx([2.0, *slopes], abs=2e-3)
     assert found == pytest.approx(offsets, abs=2e-3)
+
+
+def test_groups_of_a_building_hold_few_sums_for_all_rules(spark, small, capsys):
+    jobs.rule_effects_on_mean(spark, small).explain()
+    plan = capsys.readouterr().out.splitlines()
+    sums = [line.count("partial_") for line in plan if "Aggregate(keys=[building_id" in line]
+    assert 0 < max(sums) <= 8
