@@ -23,10 +23,11 @@ def estimates_from_exports(
 ) -> DataFrame:
     """Prepare the exports and return the national mean and the log-normal fit in one row.
 
-    The prepared files are written to the shared checkpoint folder and both estimates read them.
+    The prepared files are written to the shared checkpoint folder and both estimates read them. The
+    register, by far the largest, is compressed there.
     """
     base = scratch_path(spark, "prepared-exports")
-    CSV.prepare_measurements(spark, register, f"{base}/register")
+    CSV.prepare_measurements(spark, register, f"{base}/register", compression="gzip")
     CSV.prepare_populations(spark, population_sheets, f"{base}/populations")
     CSV.prepare_storey_census(spark, census_sheet, f"{base}/census-{year}", year)
     readings = CSV.read_measurements(spark, f"{base}/register")

@@ -184,8 +184,15 @@ def _with_place(scan: DataFrame) -> DataFrame:
     )
 
 
-def _write_text_sheet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+# A compressed file is read by one task, so each holds at most this many lines.
+_COMPRESSED_LINES = 1_000_000
+
+
+def _write_text_sheet(df: DataFrame, path: str, compression: str | None = None) -> None:
+    writer = df.write.mode("overwrite").options(**_WRITE_OPTIONS)
+    if compression:
+        writer = writer.options(compression=compression, maxRecordsPerFile=_COMPRESSED_LINES)
+    writer.csv(path)
 
 
 def _bytes(size: str) -> int:
@@ -233,22 +240,25 @@ def _text_schema(columns: list[str]) -> T.StructType:
 
 def read_text_sheet(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a comma CSV written by the preparation steps, every cell as text, in written order."""
-    # Files are numbered in written order; beyond 99,999 their names grow longer.
-    files = sorted(spark.read.text(path).inputFiles(), key=lambda name: (len(name), name))
+    # Names differ only in the numbers of the task and of its file, which may outgrow their leading zeros.
+    files = sorted(spark.read.text(path).inputFiles(), key=lambda name: [int(n) for n in re.findall(r"\d+", name)])
     return _read_in_order(spark, files, columns)
 
 
-def prepare_measurements(spark: SparkSession, source: str | list[str], target: str) -> DataFrame:
+def prepare_measurements(
+    spark: SparkSession, source: str | list[str], target: str, compression: str | None = None
+) -> DataFrame:
     """Cut a wide semicolon register export to the 14 needed columns as comma CSV.
 
     Blank lines are dropped; every other line is kept with its cells unchanged. Files are taken in
-    order of their names, and lines stay in their order within and over files. Returns the written
-    file read back in the same order.
+    order of their names, and lines stay in their order within and over files. ``compression``
+    (``gzip``, for instance) compresses the written files. Returns the written file read back in the
+    same order.
     """
     scan = _read_text_sheet(spark, source, ";")
     sheet = _read_in_order(spark, sorted(scan.inputFiles()), scan.columns, ";")
     filled = sheet.where(~_blank(sheet.columns))
-    _write_text_sheet(filled.select(*[F.col(f"`{c}`") for c in S.EXPORT_COLUMNS]), target)
+    _write_text_sheet(filled.select(*[F.col(f"`{c}`") for c in S.EXPORT_COLUMNS]), target, compression)
     return read_text_sheet(spark, target, list(S.EXPORT_COLUMNS))
 
 

@@ -171,6 +171,16 @@ def test_preparing_a_register_moves_no_rows_between_tasks(spark, scratch, capsys
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_compressed_register_keeps_input_order_over_many_files(spark, scratch, monkeypatch):
+    # A made-up export.
+    monkeypatch.setattr(CSV, "_COMPRESSED_LINES", 10)
+    rows = [";".join(["BE", str(i), *["v"] * 12]) for i in range(125)]
+    _write(f"{scratch}/export/part.csv", [";".join(S.EXPORT_COLUMNS), *rows])
+    out = CSV.prepare_measurements(spark, f"{scratch}/export", f"{scratch}/prepared", compression="gzip")
+    assert len(glob.glob(f"{scratch}/prepared/part-*.csv.gz")) == 13
+    assert [int(r["ID_HAUS"]) for r in out.collect()] == list(range(125))
+
+
 def test_population_sheets_larger_than_a_split(spark, scratch, small_splits):
     # Made-up sheets; the second has its columns in another order.
     preamble, notes = ["Titre,,", "x,,", ",,", "Etat,,", "Source,,"], ["Total,,", "Note,,", "---,,"]
